@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, StringType
 
 import sys
 
@@ -59,7 +59,7 @@ def null_safe_fingerprint(df: DataFrame, columns: list[str]) -> Column:
     return F.sha2(F.to_json(F.array(*[text_form(df, c) for c in columns])), 256)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _content_id_udf(texts: pd.Series) -> pd.Series:
     return texts.map(content_id)
 
