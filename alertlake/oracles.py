@@ -1,0 +1,4 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return, over
+views named like the input tables. Tests run each against the Spark result."""
+
+ORACLE_SQL: dict[str, str] = {}

@@ -30,7 +30,7 @@ def polls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_seconds() -> Column:
     """landed_at - queried_at in seconds, with fractions."""
-    return F.unix_micros(F.col("landed_at")).minus(F.unix_micros(F.col("queried_at"))) / F.lit(1_000_000.0)
+    return (F.unix_micros(F.col("landed_at")) - F.unix_micros(F.col("queried_at"))) / F.lit(1_000_000.0)
 
 
 def has_alerts(alerts: Column) -> Column:

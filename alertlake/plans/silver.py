@@ -264,6 +264,7 @@ def read_locations_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataF
         .option("multiLine", True)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", LOCATIONS_CSV_REJECT)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -451,7 +452,6 @@ def enrich_days(locations: DataFrame, snaps: DataFrame, first: dt.date, last: dt
     force = in_force_at(intervals, days.withColumn("t", F.col("queried_at")), "queried_at", "t")
     feats = alert_features(snaps).join(force, "snapshot_id")
     alerts = feats.where(is_active(F.col("queried_at")))
-    points = locations.select(*POINT).distinct().crossJoin(days) if False else None
     point_days = locations.select(*POINT).distinct().select(
         *POINT, F.explode(F.sequence(F.lit(first), F.lit(last))).alias("_d")
     ).select(*POINT, F.to_timestamp(F.concat(F.col("_d").cast("string"), F.lit(f" {hour:02d}:00:00"))).alias("queried_at"))
