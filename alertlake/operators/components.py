@@ -8,8 +8,8 @@ carries its smallest node. Pointer jumping makes long chains converge in
 about log(diameter) rounds instead of diameter rounds.
 
 Each round is a join and a grouped ``min`` (partially aggregated, so a node
-with a huge degree is cheap) and ends with a reliable checkpoint to the
-shared folder, which cuts the lineage and survives lost executors.
+with a huge degree is cheap) and ends by storing the labels in the shared folder, which cuts the lineage
+and survives lost executors.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertlake.session import shared_dir
+from alertlake.session import materialize
 
 MAX_ROUNDS = 200
 
@@ -28,19 +28,21 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` and
     is read as undirected. Edge ends must appear among the nodes."""
-    shared_dir(spark)
     both = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
         edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))
     )
-    adj = both.where(F.col("a") != F.col("b")).distinct().checkpoint()
-    labels = nodes.select("node").distinct().select("node", F.col("node").alias("component")).checkpoint()
+    adj = materialize(both.where(F.col("a") != F.col("b")).distinct(), "cc-edges")
+    labels = materialize(nodes.select("node").distinct().select("node", F.col("node").alias("component")), "cc-labels")
     for _ in range(max_rounds):
         offered = adj.join(labels.select(F.col("node").alias("b"), "component"), "b").select(F.col("a").alias("node"), "component")
         lowest = labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("component"))
         hop = lowest.alias("l").join(
             lowest.select(F.col("node").alias("_c"), F.col("component").alias("_cc")), F.col("l.component") == F.col("_c"), "left"
         )
-        nxt = hop.select("node", F.least(F.col("component"), F.coalesce(F.col("_cc"), F.col("component"))).alias("component")).checkpoint()
+        nxt = materialize(
+            hop.select("node", F.least(F.col("component"), F.coalesce(F.col("_cc"), F.col("component"))).alias("component")),
+            "cc-labels",
+        )
         changed = nxt.join(labels.select("node", F.col("component").alias("_old")), "node").where(
             F.col("component") != F.col("_old")
         ).limit(1).count()

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from alertlake.functions.text import alert_label
 from alertlake.operators.flatten import flatten_dynamic, flatten_wide, leaf_paths
 from alertlake.operators.identity import METADATA_COLUMNS, batch_key_expr, with_identity
-from alertlake.session import shared_dir
+from alertlake.session import materialize, shared_dir
 from alertlake.sinks.files import (
     HOUR_PARTITIONS,
     record_body,
@@ -119,9 +119,14 @@ class IngestRun:
 
 
 def classify_elements(snaps: DataFrame, stored_keys: DataFrame, run_ts: dt.datetime, limit: int | None, order: tuple[str, ...]) -> DataFrame:
-    """Every element of good snapshots with its outcome: saved, skipped, error."""
+    """Every element of good snapshots with its outcome: saved, skipped, error.
+
+    Bodies are parsed and identities computed once: the unnested elements
+    are stored in the shared folder before the first-write marking reads
+    them twice (aggregate and join)."""
     elems = unnest_features(snaps.where("ok"), limit=limit, keep=KEEP)
-    valid = with_identity(elems.where("valid"), run_ts)
+    elems = materialize(with_identity(elems, run_ts), "ingest-elements")
+    valid = elems.where("valid")
     marked = mark_first_writes(valid, stored_keys, order)
     marked = marked.withColumn("outcome", F.when(F.col("saved"), F.lit("saved")).otherwise(F.lit("skipped")))
     invalid = elems.where(~F.col("valid")).withColumn("reason", feature_rejection()).withColumn("outcome", F.lit("error"))
@@ -180,7 +185,7 @@ def run_ingest(
     ndjson is compact). Rejected items go to ``quarantine`` when given.
     """
     shared_dir(spark)
-    elements = classify_elements(snaps, store.keys(), run_ts, limit, order).checkpoint()
+    elements = materialize(classify_elements(snaps, store.keys(), run_ts, limit, order), "ingest-outcomes")
     counts = ingest_counts(snaps, elements)
     rejected = rejected_items(snaps, elements)
     saved = elements.where(F.col("outcome") == "saved")

@@ -287,3 +287,81 @@ def latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.max(F.struct("queried_at", ID, "alerts", PARTITION)).alias("b"))
     )
     return best.select("location_id", "b.queried_at", "b.alerts", f"b.{PARTITION}", f"b.{ID}")
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over views named like the input tables, session time
+# zone UTC. ``fp`` is the poll log with event_date and record_id; r1 is the
+# first load (rows landed before the cutoff), r2 the second run's inserts.
+
+TIMESTAMP_TEXT_SQL = (
+    "strftime(queried_at, '%Y-%m-%d %H:%M:%S') || CASE WHEN epoch_us(queried_at) % 1000000 = 0 THEN '' "
+    "ELSE '.' || rtrim(lpad(CAST(epoch_us(queried_at) % 1000000 AS VARCHAR), 6, '0'), '0') END"
+)
+
+FINGERPRINT_CTE_SQL = f"""
+WITH fp AS (
+  SELECT location_id, city, state, postal_code, latitude, longitude, population, alerts, queried_at,
+         CAST(queried_at AS DATE) AS event_date, landed_at,
+         sha256(concat_ws('||', CAST(location_id AS VARCHAR), city, state, postal_code,
+                CAST(latitude AS VARCHAR), CAST(longitude AS VARCHAR), CAST(population AS VARCHAR), alerts,
+                {TIMESTAMP_TEXT_SQL}, CAST(CAST(queried_at AS DATE) AS VARCHAR))) AS record_id
+  FROM location_polls
+),
+r1 AS (SELECT * FROM fp WHERE landed_at < TIMESTAMPTZ '2025-04-01 00:00:00+00'),
+m AS (SELECT max(event_date) AS mark FROM r1),
+routed AS (
+  SELECT fp.*, CASE WHEN m.mark IS NULL OR fp.event_date > m.mark THEN 'new' ELSE 'overlap' END AS route
+  FROM fp CROSS JOIN m
+),
+late AS (
+  SELECT * FROM routed WHERE route = 'overlap'
+  AND NOT EXISTS (SELECT 1 FROM r1 WHERE r1.record_id = routed.record_id)
+),
+r2 AS (SELECT * EXCLUDE (route) FROM routed WHERE route = 'new' UNION ALL SELECT * EXCLUDE (route) FROM late),
+final AS (SELECT * FROM r1 UNION ALL SELECT * FROM r2)
+"""
+
+GOLD_SELECT_SQL = (
+    "SELECT location_id, city, state, postal_code, latitude, longitude, population, alerts, queried_at, "
+    "event_date, record_id"
+)
+
+ROW_FINGERPRINT_SQL = FINGERPRINT_CTE_SQL + GOLD_SELECT_SQL + " FROM fp"
+
+GOLD_INCREMENTAL_SQL = FINGERPRINT_CTE_SQL + GOLD_SELECT_SQL + " FROM final"
+
+HIGH_WATER_MARK_SQL = FINGERPRINT_CTE_SQL + "SELECT mark AS hwm FROM m"
+
+HWM_SPLIT_SQL = FINGERPRINT_CTE_SQL + "SELECT record_id, event_date, route FROM routed"
+
+LATE_ARRIVALS_SQL = FINGERPRINT_CTE_SQL + "SELECT record_id, location_id, alerts, queried_at, event_date FROM late"
+
+GOLD_LOAD_COUNTS_SQL = FINGERPRINT_CTE_SQL + """
+SELECT (SELECT count(*) FROM fp) AS source_rows,
+       (SELECT count(*) FROM routed WHERE route = 'new') AS appended,
+       (SELECT count(*) FROM late) AS merged,
+       (SELECT count(*) FROM r2) AS inserted
+"""
+
+GOLD_RERUN_SQL = FINGERPRINT_CTE_SQL + """
+SELECT count(*) AS source_rows, CAST(0 AS BIGINT) AS appended, CAST(0 AS BIGINT) AS merged, CAST(0 AS BIGINT) AS inserted
+FROM fp
+"""
+
+GOLD_PARTITION_STATS_SQL = FINGERPRINT_CTE_SQL + """
+SELECT event_date, count(*) AS rows, count(DISTINCT record_id) AS distinct_ids,
+       count(*) - count(DISTINCT record_id) AS duplicates
+FROM final GROUP BY event_date
+"""
+
+GOLD_FIRST_LOAD_SQL = ROW_FINGERPRINT_SQL
+
+EVENT_DATE_DEFAULT_SQL = """
+SELECT location_id, city, state, postal_code, latitude, longitude, population, alerts,
+       DATE '2025-05-02' AS event_date,
+       sha256(concat_ws('||', CAST(location_id AS VARCHAR), city, state, postal_code,
+              CAST(latitude AS VARCHAR), CAST(longitude AS VARCHAR), CAST(population AS VARCHAR), alerts,
+              '2025-05-02')) AS record_id
+FROM location_polls
+"""

@@ -131,3 +131,90 @@ def dedup_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     df = polls(spark, data_dir)
     keys = [c for c in POLL_COLUMNS if c != "landed_at"]
     return df.groupBy(*keys).agg(F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("copies"))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over views named like the input tables (session time
+# zone UTC) that state what the reports above return; tests compare them.
+
+USED_SUMMARY_SQL = (
+    "alerts IS NOT NULL AND alerts <> 'No alerts' AND NOT (starts_with(alerts, 'Error: ') "
+    "OR starts_with(alerts, 'HTTPError: ') OR starts_with(alerts, 'URLError: ') OR starts_with(alerts, 'Exception: '))"
+)
+
+ARRIVAL_LAG_SQL = """
+WITH l AS (
+  SELECT CAST(queried_at AS DATE) AS day, (epoch_us(landed_at) - epoch_us(queried_at)) / 1e6 AS lag
+  FROM location_polls WHERE queried_at IS NOT NULL
+)
+SELECT day, count(*) AS rows, count(*) FILTER (WHERE lag > 86400) AS late_rows,
+       max(lag) AS max_lag_seconds, avg(lag) AS mean_lag_seconds
+FROM l GROUP BY day
+"""
+
+FAILURE_DAILY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM location_polls),
+c AS (
+  SELECT CAST(queried_at AS DATE) AS day,
+         count(*) AS polls,
+         count(*) FILTER (WHERE alerts = 'No alerts') AS no_alerts,
+         count(*) FILTER (WHERE starts_with(alerts, 'HTTPError: ') OR starts_with(alerts, 'Error: HTTP ')) AS http_errors,
+         count(*) FILTER (WHERE starts_with(alerts, 'URLError: ')) AS url_errors,
+         count(*) FILTER (WHERE starts_with(alerts, 'Exception: ')) AS exceptions,
+         count(*) FILTER (WHERE alerts IS NULL) AS null_alerts
+  FROM d GROUP BY 1
+)
+SELECT day, polls, no_alerts,
+       polls - no_alerts - http_errors - url_errors - exceptions - null_alerts AS with_alerts,
+       http_errors, url_errors, exceptions, null_alerts,
+       (http_errors + url_errors + exceptions) / polls AS failure_rate
+FROM c
+"""
+
+POLL_HISTORY_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM location_polls)
+SELECT location_id, count(*) AS polls, min(queried_at) AS first_queried, max(queried_at) AS last_queried,
+       count(*) FILTER (WHERE {USED_SUMMARY_SQL}) AS with_alerts,
+       count(DISTINCT alerts) AS distinct_summaries
+FROM d GROUP BY location_id
+"""
+
+POLL_DEDUP_SQL = """
+SELECT location_id, city, state, postal_code, latitude, longitude, population, alerts, queried_at,
+       min(landed_at) AS landed_at, count(*) AS copies
+FROM location_polls
+GROUP BY location_id, city, state, postal_code, latitude, longitude, population, alerts, queried_at
+"""
+
+POLL_LABELS_SQL = f"""
+WITH used AS (
+  SELECT location_id, queried_at, string_split(alerts, '; ') AS labels
+  FROM location_polls WHERE {USED_SUMMARY_SQL}
+),
+l AS (
+  SELECT location_id, queried_at, unnest(labels) AS label, generate_subscripts(labels, 1) - 1 AS pos FROM used
+)
+SELECT location_id, queried_at, CAST(pos AS INTEGER) AS pos,
+  CASE WHEN regexp_matches(label, '(?s)^(.*) \\(sent: (.*)\\)$') THEN regexp_extract(label, '(?s)^(.*) \\(sent: (.*)\\)$', 1)
+       WHEN regexp_matches(label, '(?s)^(.*) \\(sent: (.*)$') THEN regexp_extract(label, '(?s)^(.*) \\(sent: (.*)$', 1)
+       ELSE label END AS headline,
+  CASE WHEN regexp_matches(label, '(?s)^(.*) \\(sent: (.*)\\)$') THEN regexp_extract(label, '(?s)^(.*) \\(sent: (.*)\\)$', 2)
+       WHEN regexp_matches(label, '(?s)^(.*) \\(sent: (.*)$') THEN regexp_extract(label, '(?s)^(.*) \\(sent: (.*)$', 2)
+       END AS sent
+FROM l
+"""
+
+ALERT_TRANSITIONS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM location_polls WHERE queried_at IS NOT NULL),
+k AS (
+  SELECT location_id, queried_at, first(alerts ORDER BY landed_at, alerts NULLS FIRST) AS alerts
+  FROM d GROUP BY location_id, queried_at
+),
+w AS (
+  SELECT *, lag(alerts) OVER (PARTITION BY location_id ORDER BY queried_at) AS previous_alerts,
+         row_number() OVER (PARTITION BY location_id ORDER BY queried_at) AS rn
+  FROM k
+)
+SELECT location_id, queried_at, previous_alerts, alerts
+FROM w WHERE rn = 1 OR alerts IS DISTINCT FROM previous_alerts
+"""

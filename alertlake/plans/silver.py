@@ -461,3 +461,24 @@ def enrich_days(locations: DataFrame, snaps: DataFrame, first: dt.date, last: dt
     )
     out = rows.join(summary, ["queried_at", *POINT], "left")
     return out.select(*LOCATION_COLUMNS, F.coalesce(F.col("alerts"), F.lit(NO_ALERTS)).alias("alerts"), "queried_at")
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over views named like the input tables.
+
+LOOKUP_POINTS_SQL = """
+SELECT latitude, longitude, count(DISTINCT location_id) AS n_locations
+FROM locations WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+GROUP BY latitude, longitude
+"""
+
+LOCATION_VALIDATION_SQL = """
+SELECT location_id, latitude, longitude,
+  CASE WHEN latitude IS NULL OR longitude IS NULL THEN 'missing_coordinate'
+       WHEN latitude < -90 OR latitude > 90 OR longitude < -180 OR longitude > 180 THEN 'out_of_range'
+       WHEN latitude = 0 AND longitude = 0 THEN 'null_island'
+       ELSE 'ok' END AS status,
+  count(*) AS copies
+FROM locations
+GROUP BY location_id, city, state, postal_code, latitude, longitude, population
+"""

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -40,3 +40,13 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 def fresh_name(prefix: str) -> str:
     """A unique identifier usable as a table or namespace name."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Evaluate ``df`` once into Parquet under the shared folder and read it
+    back: the lineage is cut, later actions reuse the stored rows, and a lost
+    executor costs a re-read rather than a recomputation. (A reliable RDD
+    checkpoint would evaluate the plan twice.)"""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
