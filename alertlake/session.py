@@ -20,15 +20,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach: the session's checkpoint directory.
 
     On a cluster ``spark.checkpoint.dir`` names shared storage and is used as
-    is. Only when it is unset (local runs and tests) a private folder is made
-    and registered as the checkpoint directory.
+    is. Only when no checkpoint directory is set (local runs and tests) a
+    private folder is made and registered, once per session.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="alertlake-")
-    sc.setCheckpointDir(current)
-    return sc.getCheckpointDir() or current
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="alertlake-"))
+    return sc.getCheckpointDir()
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
