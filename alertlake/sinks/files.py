@@ -21,10 +21,11 @@ def write_partitioned_json(df: DataFrame, path: str, partitions: list[str]) -> N
     """Append rows as JSON under ``name=value`` directories, nulls kept.
 
     Rows are clustered by the partition columns first so each directory gets
-    few, large files; AQE splits a hot partition across tasks.
+    few, large files. The rebalance hint (not a plain repartition) lets AQE
+    split a hot partition, such as one busy hour, across several tasks.
     """
     (
-        df.repartition(*partitions)
+        df.hint("rebalance", *partitions)
         .write.mode("append")
         .partitionBy(*partitions)
         .option("ignoreNullFields", "false")

@@ -123,14 +123,17 @@ def unnest_features(classified: DataFrame, limit: int | None = None, keep: list[
     keep = keep if keep is not None else ["snapshot_id", "feed", "fetched_at", "landed_at"]
     lists = classified.where(F.col("features_kind") == "list")
     raw_list = F.from_json(F.col("body"), "struct<features: array<string>>").getField("features")
-    exploded = lists.select(
-        *keep,
-        raw_list.alias("_raw_list"),
-        F.posexplode(F.col("features").cast("array<variant>")).alias("pos", "feature"),
+    # Pair each element's raw text with its parsed value before exploding, so
+    # every output row carries only its own element, never the whole list.
+    pairs = F.zip_with(
+        F.col("features").cast("array<variant>"), raw_list, lambda v, r: F.struct(v.alias("v"), r.alias("r"))
+    )
+    exploded = lists.select(*keep, F.posexplode(pairs).alias("pos", "_pair")).select(
+        *keep, "pos", F.col("_pair.v").alias("feature"), F.col("_pair.r").alias("_raw")
     )
     if limit:
         exploded = exploded.where(F.col("pos") < limit)
-    raw = F.element_at(F.col("_raw_list"), F.col("pos") + 1)
+    raw = F.col("_raw")
     kind = vkind(F.col("feature"))
     props = vget(F.col("feature"), "properties")
     out = exploded.select(
