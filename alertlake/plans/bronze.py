@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertlake.functions.text import alert_label
-from alertlake.operators.flatten import flatten_dynamic, flatten_wide, leaf_paths
+from alertlake.operators.flatten import discover_paths, flatten_wide
 from alertlake.operators.identity import METADATA_COLUMNS, batch_key_expr, with_identity
 from alertlake.session import materialize, shared_dir
 from alertlake.sinks.files import (
@@ -159,7 +159,7 @@ def rejected_items(snaps: DataFrame, elements: DataFrame) -> DataFrame:
 def flat_records(saved: DataFrame, paths: list[list[str]] | None) -> DataFrame:
     """Saved elements as records: keys, metadata, then every flattened leaf."""
     if paths is None:
-        paths = leaf_paths(flatten_dynamic(saved, ["snapshot_id", "pos"]))
+        paths = discover_paths(saved, ["snapshot_id", "pos"])
     keys = RECORD_KEYS + METADATA_COLUMNS + ["fetched_at"]
     return flatten_wide(saved, keys, paths, reserved=tuple(keys))
 
@@ -212,7 +212,7 @@ def run_batch_ingest(spark: SparkSession, snaps: DataFrame, root: str, run_ts: d
     elems = unnest_features(snaps.where("ok"), keep=KEEP)
     valid = with_identity(elems.where("valid"), run_ts).withColumn("batch_key", batch_key_expr())
     if paths is None:
-        paths = leaf_paths(flatten_dynamic(valid, ["snapshot_id", "pos"]))
+        paths = discover_paths(valid, ["snapshot_id", "pos"])
     keys = ["batch_key", "snapshot_id", "pos", "fetched_at"] + METADATA_COLUMNS
     recs = flatten_wide(valid, keys, paths, reserved=tuple(keys + ["object_key"]))
     parts = ["batch_year", "batch_month", "batch_day", "batch_hour", "batch_snapshot"]

@@ -190,3 +190,25 @@ def test_csv_round_trip_keeps_text(spark, small, tmp_path):
     rows, rejects = silver.read_locations_csv(spark, path)
     assert rejects.count() == 0
     assert sorted(map(tuple, rows.collect()), key=str) == sorted(map(tuple, locs.collect()), key=str)
+
+
+def test_wide_and_per_leaf_flatten_agree(spark, small):
+    from alertlake.plans import feed
+
+    wide = feed.flattened(spark, small).toPandas().set_index(["snapshot_id", "pos"])
+    leaves = feed.flattened_leaves(spark, small).toPandas()
+    assert len(wide) == feed._valid(spark, small).count()
+    seen = set()
+    for r in leaves.itertuples(index=False):
+        seen.add((r.snapshot_id, r.pos, r.column))
+        cell = wide.at[(r.snapshot_id, r.pos), r.column] if r.column in wide.columns else None
+        parsed = None if r.value_json == "null" else __import__("json").loads(r.value_json)
+        want = None if parsed is None else (parsed if isinstance(parsed, str) else r.value_json)
+        if isinstance(parsed, bool):
+            want = "true" if parsed else "false"
+        got = None if cell is None or (isinstance(cell, float) and pd.isna(cell)) else cell
+        assert got == want, (r.snapshot_id, r.pos, r.column)
+    for (sid, pos), row in wide.iterrows():
+        for c, v in row.items():
+            if (sid, pos, c) not in seen:
+                assert v is None or (isinstance(v, float) and pd.isna(v)), (sid, pos, c)
