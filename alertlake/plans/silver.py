@@ -26,6 +26,7 @@ from collections.abc import Callable
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from alertlake.functions.text import LABEL_SEPARATOR, NO_ALERTS, alert_label
 from alertlake.functions.time import strict_instant
@@ -257,7 +258,7 @@ LOCATIONS_CSV_REJECT = "_rejected_line"
 def read_locations_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """A header CSV of locations read with the declared schema: (rows,
     rejected lines). Postal codes stay text; spaces and case are kept."""
-    schema = LOCATIONS.add(LOCATIONS_CSV_REJECT, "string")
+    schema = StructType(LOCATIONS.fields + [StructField(LOCATIONS_CSV_REJECT, StringType())])
     df = (
         spark.read.schema(schema)
         .option("header", True)
