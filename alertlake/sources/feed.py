@@ -34,19 +34,20 @@ def vget(v: Column, *keys: str, as_type: str = "variant") -> Column:
     return F.try_variant_get(v, vpath(*keys), as_type)
 
 
+# First letters of a variant's schema string and the JSON kind they name;
+# any other schema is a number.
+KIND_PREFIXES = {"OBJ": "object", "ARR": "array", "VOI": "null", "STR": "string", "BOO": "boolean"}
+
+
 def vkind(v: Column) -> Column:
     """Coarse JSON kind of a variant: object, array, null, string, number,
-    boolean; SQL null when absent."""
-    s = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit(None))
-        .when(s.startswith("OBJECT"), F.lit("object"))
-        .when(s.startswith("ARRAY"), F.lit("array"))
-        .when(s == "VOID", F.lit("null"))
-        .when(s == "STRING", F.lit("string"))
-        .when(s == "BOOLEAN", F.lit("boolean"))
-        .otherwise(F.lit("number"))
-    )
+    boolean; SQL null when absent.
+
+    The schema is computed once and looked up, never tested branch by branch:
+    each test of a ``when`` chain would walk the whole value again."""
+    prefixes = F.create_map(*[F.lit(x) for kv in KIND_PREFIXES.items() for x in kv])
+    token = F.substring(F.schema_of_variant(v), 1, 3)
+    return F.when(v.isNotNull(), F.coalesce(F.element_at(prefixes, token), F.lit("number")))
 
 
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,9 +135,12 @@ def unnest_features(classified: DataFrame, limit: int | None = None, keep: list[
     if limit:
         exploded = exploded.where(F.col("pos") < limit)
     raw = F.col("_raw")
-    kind = vkind(F.col("feature"))
+    # Each kind is computed once per row in its own projection and then
+    # referenced, so the value is never walked more than once for it.
+    staged = exploded.select(*keep, "pos", "feature", "_raw", vkind(F.col("feature")).alias("_kind"))
+    kind = F.col("_kind")
     props = vget(F.col("feature"), "properties")
-    out = exploded.select(
+    out = staged.select(
         *keep,
         F.col("pos").cast("int").alias("pos"),
         "feature",
@@ -144,8 +148,9 @@ def unnest_features(classified: DataFrame, limit: int | None = None, keep: list[
         (kind == "object").alias("is_object"),
         F.when(kind == "object", props).alias("props"),
     )
-    pk = F.when(~F.col("is_object"), F.lit(None)).when(F.col("props").isNull(), F.lit("absent")).otherwise(vkind(F.col("props")))
-    out = out.withColumn("props_kind", pk)
+    out = out.select("*", vkind(F.col("props")).alias("_pkind"))
+    pk = F.when(~F.col("is_object"), F.lit(None)).when(F.col("props").isNull(), F.lit("absent")).otherwise(F.col("_pkind"))
+    out = out.select(*[c for c in out.columns if c != "_pkind"], pk.alias("props_kind"))
     valid = F.col("is_object") & (F.col("props_kind").isin("absent", "object"))
     return out.withColumn("valid", valid)
 
