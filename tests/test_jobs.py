@@ -212,3 +212,19 @@ def test_wide_and_per_leaf_flatten_agree(spark, small):
         for c, v in row.items():
             if (sid, pos, c) not in seen:
                 assert v is None or (isinstance(v, float) and pd.isna(v)), (sid, pos, c)
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_zone_days_add_up_to_zone_totals(spark, data_root, tables):
+    # Every alert has exactly one day, so a zone's daily counts sum to the
+    # number of distinct alerts naming it; the dirty set adds null and
+    # repeated keys.
+    folder = os.path.join(data_root, tables)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {tables} tables")
+    daily = reports.zone_daily_alerts(spark, folder)
+    assert daily.groupBy("zone", "day").count().where("count > 1").count() == 0
+    summed = {r["zone"]: r["n"] for r in daily.groupBy("zone").agg(F.sum("n_alerts").alias("n")).collect()}
+    totals = {r["zone"]: r["n_alerts"] for r in reports.zone_alert_counts(spark, folder).collect()}
+    assert summed == totals
+    assert len(totals) > 0
