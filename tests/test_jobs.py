@@ -3,6 +3,7 @@ versions computed here, exact round trips and their own invariants."""
 
 import datetime as dt
 import os
+import re
 
 import pandas as pd
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from alertlake.plans import bronze, gold, polls, reports, silver
 from alertlake.plans.bronze import RecordStore, good_snapshots, run_ingest
 from alertlake.session import fresh_path
+from alertlake.sources.feed import prop_text
 from alertlake.sources.tables import read_table
 from tests.test_operators import _brute_components, _brute_polys
 
@@ -228,3 +230,47 @@ def test_zone_days_add_up_to_zone_totals(spark, data_root, tables):
     totals = {r["zone"]: r["n_alerts"] for r in reports.zone_alert_counts(spark, folder).collect()}
     assert summed == totals
     assert len(totals) > 0
+
+
+def _sent_micros(text):
+    # Exact instants only: seconds precision with Z or a +HH:MM offset.
+    if text is None or not re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})", text):
+        return None
+    try:
+        stamp = dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+    except ValueError:
+        return None
+    return round(stamp.timestamp() * 1_000_000)
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_feed_latency_matches_brute_force(spark, data_root, tables):
+    folder = os.path.join(data_root, tables)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {tables} tables")
+    feats = reports.valid_alerts(spark, folder).select(
+        "feed", "alert_id", "snapshot_id", "pos",
+        F.unix_micros("fetched_at").alias("t"), prop_text("sent").alias("sent"),
+    )
+    pdf = feats.toPandas().sort_values(["t", "snapshot_id", "pos"])
+    first = pdf.drop_duplicates(["feed", "alert_id"], keep="first").copy()
+    first["day"] = pd.to_datetime(first["t"], unit="us").dt.date
+    first["lag_s"] = [
+        None if s is None else (t - s) / 1_000_000.0
+        for t, s in zip(first["t"], first["sent"].map(_sent_micros))
+    ]
+    first["lag_s"] = first["lag_s"].astype("float64")
+    want = first.groupby(["feed", "day"]).agg(
+        n_alerts=("alert_id", "size"), n_timed=("lag_s", "count"),
+        min_lag_s=("lag_s", "min"), mean_lag_s=("lag_s", "mean"), max_lag_s=("lag_s", "max"),
+    )
+    got = reports.feed_latency_daily(spark, folder).toPandas().set_index(["feed", "day"]).sort_index()
+    want = want.sort_index()
+    assert list(got.index) == list(want.index)
+    assert (got["n_alerts"].to_numpy() == want["n_alerts"].to_numpy()).all()
+    assert (got["n_timed"].to_numpy() == want["n_timed"].to_numpy()).all()
+    for col in ["min_lag_s", "mean_lag_s", "max_lag_s"]:
+        pd.testing.assert_series_equal(got[col].astype("float64"), want[col], check_names=False, rtol=1e-9)
+    timed = got[got["n_timed"] > 0]
+    assert ((timed["min_lag_s"] <= timed["p50_lag_s"]) & (timed["p50_lag_s"] <= timed["p95_lag_s"])
+            & (timed["p95_lag_s"] <= timed["max_lag_s"])).all()
