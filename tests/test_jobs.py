@@ -264,6 +264,7 @@ def test_feed_latency_matches_brute_force(spark, data_root, tables):
         n_alerts=("alert_id", "size"), n_timed=("lag_s", "count"),
         min_lag_s=("lag_s", "min"), mean_lag_s=("lag_s", "mean"), max_lag_s=("lag_s", "max"),
     )
+    assert want["n_timed"].sum() > 0
     got = reports.feed_latency_daily(spark, folder).toPandas().set_index(["feed", "day"]).sort_index()
     want = want.sort_index()
     assert list(got.index) == list(want.index)
