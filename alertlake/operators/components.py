@@ -1,15 +1,17 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Min-label propagation with pointer jumping: every node starts labelled with
-itself; each round a node takes the smallest label among itself and its
-neighbours, then the label of its label. Labels are always nodes of the same
-component and only decrease, so when a round changes nothing every component
-carries its smallest node. Pointer jumping makes long chains converge in
-about log(diameter) rounds instead of diameter rounds.
-
-Each round is a join and a grouped ``min`` (partially aggregated, so a node
-with a huge degree is cheap) and ends by storing the labels in the shared folder, which cuts the lineage
-and survives lost executors.
+Alternating stars: every edge points from a node to a smaller one. The large
+star moves each node's larger neighbours to the smallest node it knows; the
+small star moves its smaller neighbours there. Both keep the components as
+they are, and the edges shrink to one star per component, centred on its
+smallest node, in a number of rounds that grows with the square of the
+logarithm of the graph's size at worst. Long chains need about as many rounds
+as dense groups do.
+
+A round is two joins on the smallest neighbour of a node, found by a grouped
+``min`` that is partially aggregated, so a centre with a huge degree is cheap.
+Each round ends by storing the edges in the shared folder, which cuts the
+lineage and survives lost executors.
 """
 
 from __future__ import annotations
@@ -19,34 +21,37 @@ from pyspark.sql import functions as F
 
 from alertlake.session import materialize
 
-MAX_ROUNDS = 200
 
+def _stars(edges: DataFrame) -> DataFrame:
+    """One large and one small star over ``(a, b)`` edges with ``a > b``."""
+    ends = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    lowest = ends.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("_low"))
+    large = edges.join(lowest, "b").select("a", F.least("b", "_low").alias("b")).distinct()
+    centre = large.groupBy("a").agg(F.min("b").alias("_low"))
+    moved = large.join(centre, "a").select(F.col("b").alias("a"), F.col("_low").alias("b"))
+    return moved.where("a != b").unionByName(centre.select("a", F.col("_low").alias("b"))).distinct()
 
-def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+
+def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node; ``component`` is the smallest
     node of its component in the column type's order.
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` and
     is read as undirected. Edge ends must appear among the nodes."""
-    both = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
-        edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))
+    src, dst = F.col("src"), F.col("dst")
+    stars = materialize(
+        edges.where(src != dst).select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b")).distinct(), "cc-edges"
+    )
+    state = None
+    while True:
+        seen = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if seen == state:
+            break
+        state = seen
+        if seen[0]:
+            stars = materialize(_stars(stars), "cc-edges")
+    return (
+        nodes.select("node").distinct()
+        .join(stars.select(F.col("a").alias("node"), F.col("b").alias("component")), "node", "left")
+        .select("node", F.coalesce("component", "node").alias("component"))
     )
-    adj = materialize(both.where(F.col("a") != F.col("b")).distinct(), "cc-edges")
-    labels = materialize(nodes.select("node").distinct().select("node", F.col("node").alias("component")), "cc-labels")
-    for _ in range(max_rounds):
-        offered = adj.join(labels.select(F.col("node").alias("b"), "component"), "b").select(F.col("a").alias("node"), "component")
-        lowest = labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("component"))
-        hop = lowest.alias("l").join(
-            lowest.select(F.col("node").alias("_c"), F.col("component").alias("_cc")), F.col("l.component") == F.col("_c"), "left"
-        )
-        nxt = materialize(
-            hop.select("node", F.least(F.col("component"), F.coalesce(F.col("_cc"), F.col("component"))).alias("component")),
-            "cc-labels",
-        )
-        changed = nxt.join(labels.select("node", F.col("component").alias("_old")), "node").where(
-            F.col("component") != F.col("_old")
-        ).limit(1).count()
-        labels = nxt
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

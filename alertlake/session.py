@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -20,14 +21,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach: the session's checkpoint directory.
 
     On a cluster ``spark.checkpoint.dir`` names shared storage and is used as
-    is. Only when no checkpoint directory is set (local runs and tests) a
-    private folder is made and registered, once per session.
+    is. Only a local session without that setting gets a private folder,
+    registered once; on a cluster such a folder would be a different one on
+    every machine, so the job is refused instead.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not re.match(r"local(\[|$)", sc.master):
+        raise ValueError("set spark.checkpoint.dir to storage that the driver and all executors share")
     sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="alertlake-"))
     return sc.getCheckpointDir()
 

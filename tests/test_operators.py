@@ -102,3 +102,12 @@ def test_previous_value_matches_shift_with_a_hot_key(spark):
     for _, r in merged.iterrows():
         assert (r["prev"] if isinstance(r["prev"], str) else None) == (r["want"] if isinstance(r["want"], str) else None)
         assert bool(r["_has_previous"]) == (not r["first"])
+
+
+def test_a_long_chain_of_shuffled_ids_becomes_one_component(spark):
+    ids = list(range(5000))
+    random.Random(3).shuffle(ids)
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])), "src long, dst long")
+    nodes = spark.createDataFrame([(i,) for i in [*ids, 9000]], "node long")
+    got = {r["node"]: r["component"] for r in connected_components(spark, nodes, edges).collect()}
+    assert got == {**dict.fromkeys(ids, 0), 9000: 9000}
