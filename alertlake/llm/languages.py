@@ -137,41 +137,23 @@ def mixtures(scores: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
-def _identify(model: LanguageModel):
-    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, data, offsets in text_slices(lowered(batch), "text"):
-                shares = mixtures(*model.word_scores(data, offsets))
-                known = rows.column("lettered").to_numpy(zero_copy_only=False) & (shares.sum(axis=1) > 0)
-                order = np.argsort(-shares, axis=1, kind="stable")
-                mixed = [
-                    [{"lang": model.names[j], "share": float(share[j])} for j in first if share[j] > 0] if ok else []
-                    for share, first, ok in zip(shares, order, known)
-                ]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        rows.column("doc_id"),
-                        pa.array([x[0]["lang"] if x else UNKNOWN for x in mixed]),
-                        pa.array([min(1.0, x[0]["share"]) if x else 0.0 for x in mixed]),
-                        pa.array(mixed, pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))),
-                    ],
-                    ["doc_id", "lang_pred", "score", "languages"],
-                )
-
-    return identify
-
-
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``(doc_id, lang_pred, score, languages)`` for each row of ``docs``.
-
-    ``languages`` lists the languages of the whole text with their share of its
-    words, largest first; ``lang_pred`` and ``score`` are the first of them. A
-    text that is null or has no letter gets ``und``, 0 and an empty list, as
-    does any text if the model knows no language. Only ``text`` counts."""
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered")
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), lettered).mapInArrow(
-        _identify(model), "doc_id long, lang_pred string, score double, languages array<struct<lang:string,share:double>>"
-    )
+def language_mixture(model: LanguageModel):
+    """A column function from texts to an array of ``struct(lang, share)``: the
+    languages of the whole text with their share of its words, largest first.
+
+    The array is empty for a text that is null or has no letter, and for any
+    text if the model knows no language."""
+
+    @F.arrow_udf("array<struct<lang:string,share:double>>")
+    def mixture(texts: pa.Array) -> pa.Array:
+        out = []
+        for _, data, offsets in text_slices(lowered(pa.record_batch([texts], ["text"])), "text"):
+            shares = mixtures(*model.word_scores(data, offsets))
+            order = np.argsort(-shares, axis=1, kind="stable")
+            out += [[{"lang": model.names[j], "share": min(1.0, float(share[j]))} for j in first if share[j] > 0] for share, first in zip(shares, order)]
+        return pa.array(out, pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())])))
+
+    return lambda text: F.when(F.col(text).rlike(r"\p{L}"), mixture(text)).otherwise(F.array().cast("array<struct<lang:string,share:double>>"))
 
 
 def fold(folds: int) -> Column:
@@ -182,7 +164,12 @@ def fold(folds: int) -> Column:
 def identify_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Languages of the table ``documents``, learned from four fifths of its rows."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
-    model = learn_languages(docs.where(fold(5) != 0))
-    return identify_languages(docs, model).select(
-        "doc_id", (fold(5) == 0).alias("held_out"), "lang_pred", "score", "languages"
+    languages = language_mixture(learn_languages(docs.where(fold(5) != 0)))
+    first = F.get("languages", F.lit(0))
+    return docs.select("doc_id", (fold(5) == 0).alias("held_out"), languages("text").alias("languages")).select(
+        "doc_id",
+        "held_out",
+        F.coalesce(first["lang"], F.lit(UNKNOWN)).alias("lang_pred"),
+        F.coalesce(first["share"], F.lit(0.0)).alias("score"),
+        "languages",
     )

@@ -111,10 +111,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     )
     spans = rows.select("doc_id", "text").where("doc_id is not null").mapInArrow(_spans, "doc_id long, span long")
     repeats = spans.groupBy("span").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    later = spans.join(repeats.select("span", "first"), "span").where("doc_id > first")
+    later = spans.hint("merge").join(repeats.select("span", "first"), "span").where("doc_id > first")
     wanted = later.groupBy("doc_id").agg(F.collect_set("span").alias("repeated"))
     schema = f"doc_id long, text string, rest {rows.schema['rest'].dataType.simpleString()}, removed array<struct<start:long,end:long>>"
-    cleaned = rows.join(wanted, "doc_id", "left").mapInArrow(_remove, schema)
+    cleaned = rows.hint("merge").join(wanted, "doc_id", "left").mapInArrow(_remove, schema)
     return cleaned.select(*(F.col(c) if c in ("doc_id", "text") else F.col("rest").getField(c).alias(c) for c in columns), "removed")
 
 

@@ -11,37 +11,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertlake.llm.languages import UNKNOWN, fold, identify_languages, learn_languages
+from alertlake.llm.languages import fold, language_mixture, learn_languages
 from alertlake.llm.near_duplicates import near_duplicates
 from alertlake.llm.packing import packed_documents
 from alertlake.llm.passages import without_repeats
-from alertlake.llm.toxicity import trained_scores
+from alertlake.llm.toxicity import THRESHOLD, trained_score
 from alertlake.session import materialize
 from alertlake.sources.tables import table_path
 
 
-def _kept(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id ``judged`` lists."""
-    return docs.join(judged.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier passes."""
     table = spark.read.parquet(table_path(sf_dir, "documents"))
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
-    return _kept(docs, trained_scores(docs, table, labels).where("predicted = 0"))
+    return docs.where(trained_score(table, labels)("text") < THRESHOLD)
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with text in a language that the labelled ones teach."""
     table = spark.read.parquet(table_path(sf_dir, "documents"))
-    model = learn_languages(table.where(fold(5) != 0))
-    return _kept(docs, identify_languages(docs, model).where(F.col("lang_pred") != UNKNOWN))
+    languages = language_mixture(learn_languages(table.where(fold(5) != 0)))
+    return docs.where(F.size(languages("text")) > 0)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the lowest id."""
-    return _kept(docs, near_duplicates(docs).where("kept"))
+    firsts = near_duplicates(docs).where("kept").select("doc_id")
+    return docs.hint("merge").join(firsts, "doc_id", "left_semi").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
