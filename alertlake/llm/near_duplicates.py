@@ -174,7 +174,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     own = F.pmod(F.xxhash64("doc_id"), F.col("g.blocks")).cast("int")
     cells = (
-        texts.join(wanted, "doc_id")
+        texts.hint("merge").join(wanted, "doc_id")
         .mapInArrow(_full_sets(width), "doc_id long, groups array<struct<head:long,blocks:int>>, shingles binary")
         .select("doc_id", "shingles", F.explode("groups").alias("g"))
         .select("doc_id", "shingles", "g.head", own.alias("block"), F.explode(F.sequence(F.lit(0), F.col("g.blocks") - 1)).alias("other"))
