@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from alertlake.sources.tables import table_path
 
-#: Up to four words with the white space after them, ending at a line feed at the latest; no character is left out.
-PHRASE = r"(?:\S++[^\S\n]*+){1,4}+\n?+|\s++"
+#: Up to two words with the white space after them, ending at a line feed at the latest; no character is left out.
+PHRASE = r"(?:\S++[^\S\n]*+){1,2}+\n?+|\s++"
 SECTION_PARAGRAPHS = 8
 #: Stands for a missing id when rows are put in order.
 LOWEST_ID = -(1 << 63)
