@@ -1,7 +1,9 @@
 """Removal of passages that repeat across documents or within one.
 
 Texts are cut into sentences, at clause marks and line breaks too, so that a
-passage pasted into the middle of a sentence still lines up. From every
+passage pasted into the middle of a sentence still lines up. Words picked by
+their hash end a sentence as well, which cuts texts without marks alike
+wherever they stand. From every
 sentence on, a span takes as many sentences as make up a minimum of sentences
 and words. Spans meet by hash over the whole corpus. The first occurrence of a
 span, by document id and then by place, stays; sentences that any later
@@ -24,6 +26,8 @@ SPAN_SENTENCES = 3
 SPAN_WORDS = 25
 #: Last bytes of words that end a sentence or clause.
 MARKS = np.isin(np.arange(256), list(b".!?,;:"))
+#: One word in so many ends a sentence by its hash.
+HASHED_END = 8
 INVERSE = np.uint64(pow(int(ODD), -1, 1 << 64))
 
 
@@ -34,10 +38,12 @@ class Spans:
     def __init__(self, data: np.ndarray, offsets: np.ndarray) -> None:
         begin, stop, row = words(data, offsets)
         n = len(begin)
+        hashes = word_hashes(data, begin, stop)
         breaks = np.concatenate(([0], np.cumsum(data == 10)))
         first = np.ones(n + 1, bool)
         if n:
-            first[1:-1] = (row[1:] != row[:-1]) | MARKS[data[stop[:-1] - 1]] | (breaks[begin[1:]] > breaks[stop[:-1]])
+            marked = MARKS[data[stop[:-1] - 1]] | (hashes[:-1] % np.uint64(HASHED_END) == 0)
+            first[1:-1] = (row[1:] != row[:-1]) | marked | (breaks[begin[1:]] > breaks[stop[:-1]])
         bounds = np.flatnonzero(first)
         sentence = np.arange(len(bounds) - 1)
         last = np.maximum(sentence + SPAN_SENTENCES, np.searchsorted(bounds, bounds[:-1] + SPAN_WORDS))
@@ -46,7 +52,7 @@ class Spans:
         within = row[bounds[sentence]] == row[bounds[last] - 1]
         a, b = bounds[sentence[within]], bounds[last[within]]
         factor = powers(n + 1)
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(word_hashes(data, begin, stop) * factor[:n])))
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * factor[:n])))
         back = np.multiply.accumulate(np.concatenate((np.ones(1, np.uint64), np.full(n, INVERSE))))
         self.hashes = mix((sums[b] - sums[a]) * back[a] + (b - a).astype(np.uint64)).view(np.int64)
         self.row = row[a]
