@@ -10,6 +10,7 @@ stays in a bounded cache. Decoding maps ids back to their bytes.
 from __future__ import annotations
 
 import functools
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +29,7 @@ from alertlake.sources.tables import table_path
 MULTILINGUAL_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: First of 256 characters that stand for the bytes.
 FIRST_CHARACTER = 0x100
-CACHED_PRE_TOKENS = 300_000
+CACHED_PRE_TOKENS = 200_000
 
 
 def as_characters(data: bytes) -> str:
@@ -59,20 +60,19 @@ class Codec:
         self.known: dict[str, bytes] = {}
         self.tokens = [token for token, _ in sorted(self.ranks.items(), key=lambda x: x[1])]
 
-    def encode(self, text: str) -> bytes:
-        """Ids of a text as little-endian 32-bit numbers."""
-        parts = self.split.findall(text)
-        new = list({part for part in parts if part not in self.known})
-        if new:
-            if len(self.known) > CACHED_PRE_TOKENS:
-                self.known = {}
-                new = list(set(parts))
-            raw = [part.encode() for part in new]
-            whole = [self.ranks.get(token) for token in raw]
-            merged = iter(self.processor.encode([as_characters(t) for t, rank in zip(raw, whole) if rank is None], num_threads=1))
-            for part, rank in zip(new, whole):
-                self.known[part] = np.array(next(merged) if rank is None else [rank], "<i4").tobytes()
-        return b"".join(map(self.known.__getitem__, parts))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian 32-bit numbers."""
+        parts = [self.split.findall(text) for text in texts]
+        if len(self.known) > CACHED_PRE_TOKENS:
+            self.known = {}
+        new = list(set().union(*parts).difference(self.known))
+        raw = [part.encode() for part in new]
+        # a pre-token that is itself in the vocabulary is never merged
+        whole = [self.ranks.get(token) for token in raw]
+        merged = iter(self.processor.encode([as_characters(t) for t, rank in zip(raw, whole) if rank is None], num_threads=1))
+        for part, rank in zip(new, whole):
+            self.known[part] = array("i", next(merged) if rank is None else (rank,)).tobytes()
+        return [b"".join(map(self.known.__getitem__, found)) for found in parts]
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
@@ -89,7 +89,7 @@ def _encode(path: str):
         for batch in batches:
             for rows, data, offsets in text_slices(batch, "text"):
                 raw = data.tobytes()
-                ids = [codec(path).encode(raw[a:b].decode()) for a, b in zip(offsets[:-1], offsets[1:])]
+                ids = codec(path).encode([raw[a:b].decode() for a, b in zip(offsets[:-1], offsets[1:])])
                 bounds = np.concatenate(([0], np.cumsum([len(x) // 4 for x in ids]))).astype(np.int32)
                 flat = pa.array(np.frombuffer(b"".join(ids), "<i4"))
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.ListArray.from_arrays(pa.array(bounds), flat)], ["doc_id", "ids"])
