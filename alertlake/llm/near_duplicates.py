@@ -108,16 +108,15 @@ def estimates(sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
 EMPTY = np.uint64(1 << 63)
 
 
-def spanning_links(ids: np.ndarray, sets: list[np.ndarray], block: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def spanning_links(ids: np.ndarray, sets: list[np.ndarray], block: np.ndarray, across: bool, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """``(id, root)`` links joining all sets with a similarity of ``percent`` or
-    more, directly or over others. Where ``block`` has two values, only pairs
-    across them are compared."""
+    more, directly or over others. With ``across``, only pairs of different
+    blocks are compared."""
     n, size = len(ids), np.array([len(s) for s in sets])
     sketch = EMPTY + np.arange(n * SKETCH, dtype=np.uint64).reshape(n, SKETCH)
     for row, values in zip(sketch, sets):
         low = values[:SKETCH] >> np.uint64(1)
         row[: len(low)] = low
-    across = len(np.unique(block)) > 1
     root = np.arange(n)
     for i in range(n - 1):
         j = np.arange(i + 1, n)
@@ -139,11 +138,11 @@ def spanning_links(ids: np.ndarray, sets: list[np.ndarray], block: np.ndarray, p
 
 
 def _links(percent: int):
-    def links(rows: pa.Table) -> pa.Table:
+    def links(key: tuple, rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
         sets = [np.frombuffer(s, np.uint64) for s in rows.column("shingles").to_pylist()]
         ids, block = rows.column("doc_id").to_numpy(), rows.column("block").to_numpy()
-        src, dst = spanning_links(ids, sets, block, percent)
+        src, dst = spanning_links(ids, sets, block, key[1].as_py() != key[2].as_py(), percent)
         return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
 
     return links

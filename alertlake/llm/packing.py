@@ -6,7 +6,8 @@ a sequence are cut, into full sequences and one shorter first piece.
 Packing keeps the number of open sequences for each remaining gap. A piece
 goes where the sum of the squares of these counts becomes smallest, which
 keeps gaps of all sizes at hand and so fills most sequences to the last token.
-Pieces of sequences that stayed open are packed again, while that saves any.
+A new sequence is opened only for a piece that fits no gap. Pieces of
+sequences that stayed open are packed again, a fixed number of times.
 
 Pieces are dealt at random into shards of a fixed expected size, each packed
 in one task, so time and memory of a task don't grow with the corpus.
@@ -31,6 +32,8 @@ END_OF_TEXT = 2
 SHARD_PIECES = 50_000
 #: Times that the pieces of open sequences are packed again.
 PASSES = 16
+#: Above any change of the sum of squares.
+NO_GAP = 1 << 40
 
 
 def _encode(path: str, capacity: int, end_id: int):
@@ -80,11 +83,11 @@ def _squares_pass(length: list[int], order: list[int], capacity: int) -> tuple[l
     for i in order:
         size = length[i]
         gaps, after = count[size:capacity], count[: capacity - size]
-        change = np.where(gaps > 0, 2 * (after - gaps) + 2, 1 << 40)
+        change = np.where(gaps > 0, 2 * (after - gaps) + 2, NO_GAP)
         if count[size]:
             change[0] = 1 - 2 * count[size]
         best = int(change.argmin())
-        if change[best] <= 2 * count[capacity - size] + 1:
+        if change[best] < NO_GAP:
             gap = best + size
             count[gap] -= 1
             pieces = opened[gap].pop()

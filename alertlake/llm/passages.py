@@ -47,8 +47,12 @@ class Spans:
         bounds = np.flatnonzero(first)
         sentence = np.arange(len(bounds) - 1)
         last = np.maximum(sentence + SPAN_SENTENCES, np.searchsorted(bounds, bounds[:-1] + SPAN_WORDS))
-        fits = last < len(bounds)
-        sentence, last = sentence[fits], last[fits]
+        # each text's last words have a span of their own, else none might reach them
+        close = np.flatnonzero(np.diff(row[bounds[:-1]], append=-1)) + 1 if n else sentence
+        open_at = np.minimum(close - SPAN_SENTENCES, np.searchsorted(bounds, bounds[close] - SPAN_WORDS, "right") - 1)
+        sentence, last = np.append(sentence, open_at), np.append(last, close)
+        fits = (sentence >= 0) & (last < len(bounds))
+        sentence, last = np.divmod(np.unique(sentence[fits] * len(bounds) + last[fits]), len(bounds))
         within = row[bounds[sentence]] == row[bounds[last] - 1]
         a, b = bounds[sentence[within]], bounds[last[within]]
         factor = powers(n + 1)

@@ -75,14 +75,14 @@ def _signer(bits: int, tables: int):
 
 def _compare(cosine: float):
     def compare(key: tuple, rows: pa.Table) -> pa.Table:
-        size, table = key[0].as_py(), key[1].as_py()
+        size, table, _, low, high = (k.as_py() for k in key)
         ids, copies = rows.column("vec_id").to_numpy(), rows.column("copies").to_numpy()
         codes = np.array(rows.column("codes").to_pylist(), np.int32)
         block = rows.column("block").to_numpy()
         vectors = _unit(rows.column("vector"), size)
         close = vectors @ vectors.T >= cosine
         np.fill_diagonal(close, False)
-        if len(np.unique(block)) > 1:
+        if low != high:
             close &= block[:, None] != block[None, :]
         root = np.arange(len(ids))
         while True:
