@@ -9,7 +9,6 @@ NO_HEADLINE = "No headline"
 NO_SENT = "N/A"
 NO_ALERTS = "No alerts"
 LABEL_SEPARATOR = "; "
-LIST_SEPARATOR = ", "
 
 # Prefixes of the failure texts a lookup stores in place of alert labels.
 FAILURE_PREFIXES = ("Error: ", "HTTPError: ", "URLError: ", "Exception: ")
@@ -29,34 +28,3 @@ def alert_label(headline: Column, sent: Column) -> Column:
 def safe_id(alert_id: Column) -> Column:
     """Slashes and backslashes become underscores; everything else is kept."""
     return F.translate(alert_id, "/\\", "__")
-
-
-def is_failure_text(alerts: Column) -> Column:
-    cond = F.lit(False)
-    for p in FAILURE_PREFIXES:
-        cond = cond | alerts.startswith(p)
-    return cond
-
-
-def list_text(raw: Column, value: Column) -> Column:
-    """Text form of a JSON list.
-
-    ``raw`` is the list's JSON text and ``value`` the same list as a variant.
-    A non-empty list of only strings, numbers and booleans becomes its items
-    joined by ``", "`` (numbers as written, booleans ``True`` / ``False``);
-    any other list becomes its JSON text.
-    """
-    items = F.from_json(raw, "array<string>")
-    kinds = F.transform(value.cast("array<variant>"), lambda e: F.schema_of_variant(e))
-    scalar = F.forall(
-        kinds,
-        lambda k: (k == "STRING") | (k == "BOOLEAN") | (k == "BIGINT") | (k == "DOUBLE") | k.startswith("DECIMAL"),
-    )
-    texts = F.zip_with(
-        items,
-        kinds,
-        lambda s, k: F.when(k == "BOOLEAN", F.when(s == "true", F.lit("True")).otherwise(F.lit("False"))).otherwise(s),
-    )
-    return F.when(
-        (F.size(kinds) > 0) & scalar, F.array_join(texts, LIST_SEPARATOR)
-    ).otherwise(F.to_json(value))

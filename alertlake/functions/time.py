@@ -39,11 +39,6 @@ def download_stamp(ts: Column) -> Column:
     )
 
 
-def batch_stamp(ts: Column) -> Column:
-    """``YYYYMMDD_HHMMSS`` of an instant in UTC, used in batch file names."""
-    return F.date_format(ts, "yyyyMMdd_HHmmss")
-
-
 def hour_parts(ts: Column) -> list[Column]:
     """Zero-padded year, month, day and hour strings of a timestamp."""
     return [

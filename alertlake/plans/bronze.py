@@ -25,8 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertlake.functions.text import alert_label
-from alertlake.operators.flatten import discover_paths, flatten_wide
+from alertlake.operators.flatten import discover_columns, flatten_wide
 from alertlake.operators.identity import METADATA_COLUMNS, batch_key_expr, with_identity
 from alertlake.session import materialize, shared_dir
 from alertlake.sinks.files import (
@@ -39,7 +38,6 @@ from alertlake.sources.feed import (
     classify_snapshots,
     distinct_snapshots,
     feature_rejection,
-    prop_text,
     read_snapshots,
     snapshot_rejection,
     unnest_features,
@@ -124,7 +122,7 @@ def classify_elements(snaps: DataFrame, stored_keys: DataFrame, run_ts: dt.datet
     Bodies are parsed and identities computed once: the unnested elements
     are stored in the shared folder before the first-write marking reads
     them twice (aggregate and join)."""
-    elems = unnest_features(snaps.where("ok"), limit=limit, keep=KEEP)
+    elems = unnest_features(snaps.where("ok"), limit=limit, keep=KEEP, exact=True)
     elems = materialize(with_identity(elems, run_ts), "ingest-elements")
     valid = elems.where("valid")
     marked = mark_first_writes(valid, stored_keys, order)
@@ -156,12 +154,12 @@ def rejected_items(snaps: DataFrame, elements: DataFrame) -> DataFrame:
     return bad_snaps.unionByName(bad_feats)
 
 
-def flat_records(saved: DataFrame, paths: list[list[str]] | None) -> DataFrame:
+def flat_records(saved: DataFrame, columns: dict[str, str] | None) -> DataFrame:
     """Saved elements as records: keys, metadata, then every flattened leaf."""
-    if paths is None:
-        paths = discover_paths(saved, ["snapshot_id", "pos"])
+    if columns is None:
+        columns = discover_columns(saved)
     keys = RECORD_KEYS + METADATA_COLUMNS + ["fetched_at"]
-    return flatten_wide(saved, keys, paths, reserved=tuple(keys))
+    return flatten_wide(saved, keys, columns, reserved=tuple(keys))
 
 
 def run_ingest(
@@ -175,7 +173,7 @@ def run_ingest(
     doc_root: str | None = None,
     doc_format: str = "json",
     quarantine: str | None = None,
-    paths: list[list[str]] | None = None,
+    columns: dict[str, str] | None = None,
 ) -> IngestRun:
     """One ingest over ``snaps`` against ``store``; writes only new records.
 
@@ -190,7 +188,7 @@ def run_ingest(
     rejected = rejected_items(snaps, elements)
     saved = elements.where(F.col("outcome") == "saved")
     saved_count = saved.count()
-    records = flat_records(saved, paths)
+    records = flat_records(saved, columns)
     if quarantine:
         rejected.write.mode("append").parquet(quarantine)
     if saved_count:
@@ -205,16 +203,16 @@ def run_ingest(
     return IngestRun(elements, counts, rejected, records, saved_count)
 
 
-def run_batch_ingest(spark: SparkSession, snaps: DataFrame, root: str, run_ts: dt.datetime = RUN_TS, paths: list[list[str]] | None = None) -> DataFrame:
+def run_batch_ingest(spark: SparkSession, snaps: DataFrame, root: str, run_ts: dt.datetime = RUN_TS, columns: dict[str, str] | None = None) -> DataFrame:
     """Batch mode: every valid alert of each good snapshot goes into one
     NDJSON file per snapshot under its download hour; the store is not
     consulted and nothing is skipped. Returns the records written."""
-    elems = unnest_features(snaps.where("ok"), keep=KEEP)
+    elems = unnest_features(snaps.where("ok"), keep=KEEP, exact=True)
     valid = with_identity(elems.where("valid"), run_ts).withColumn("batch_key", batch_key_expr())
-    if paths is None:
-        paths = discover_paths(valid, ["snapshot_id", "pos"])
+    if columns is None:
+        columns = discover_columns(valid)
     keys = ["batch_key", "snapshot_id", "pos", "fetched_at"] + METADATA_COLUMNS
-    recs = flatten_wide(valid, keys, paths, reserved=tuple(keys + ["object_key"]))
+    recs = flatten_wide(valid, keys, columns, reserved=tuple(keys + ["object_key"]))
     parts = ["batch_year", "batch_month", "batch_day", "batch_hour", "batch_snapshot"]
     ts = F.col("fetched_at")
     out = recs.select(
@@ -248,10 +246,6 @@ def features_with_identity(spark: SparkSession, data_dir: str, run_ts: dt.dateti
     return with_identity(elems.where("valid"), run_ts)
 
 
-def alert_labels(features: DataFrame) -> DataFrame:
-    return features.select("snapshot_id", "pos", alert_label(prop_text("headline"), prop_text("sent")).alias("label"))
-
-
 def _store(spark: SparkSession, data_dir: str, name: str) -> RecordStore:
     from alertlake.session import fresh_path
 

@@ -60,7 +60,7 @@ def alert_features(snaps: DataFrame) -> DataFrame:
         valid_from.alias("valid_from"),
         strict_instant(prop_string("expires")).alias("valid_to"),
         alert_label(prop_text("headline"), prop_text("sent")).alias("label"),
-        gtype.isin("Polygon", "MultiPolygon").alias("has_geometry"),
+        F.coalesce(gtype.isin("Polygon", "MultiPolygon"), F.lit(False)).alias("has_geometry"),
         polys.alias("polygons"),
         prop_text("severity").alias("severity"),
     )
@@ -177,6 +177,7 @@ def response_text(kind: Column, status: Column, reason: Column, body: Column) ->
         ),
     )
     reason_text = F.coalesce(reason, F.lit("None"))
+    status_text = F.coalesce(status.cast("string"), F.lit("None"))
     ok_text = (
         F.when(doc.isNull(), F.lit("Exception: response body is not a JSON object"))
         .when(fkind.isNull() | (fkind == "null"), F.lit(NO_ALERTS))
@@ -186,10 +187,10 @@ def response_text(kind: Column, status: Column, reason: Column, body: Column) ->
         .otherwise(F.array_join(labels, LABEL_SEPARATOR))
     )
     return (
-        F.when(kind == HTTP_ERROR, F.format_string("HTTPError: %s %s", status.cast("string"), reason_text))
+        F.when(kind == HTTP_ERROR, F.format_string("HTTPError: %s %s", status_text, reason_text))
         .when(kind == URL_ERROR, F.concat(F.lit("URLError: "), reason_text))
         .when(kind == ERROR, F.concat(F.lit("Exception: "), reason_text))
-        .when(status != 200, F.concat(F.lit("Error: HTTP "), status.cast("string")))
+        .when(~status.eqNullSafe(200), F.concat(F.lit("Error: HTTP "), status_text))
         .otherwise(ok_text)
     )
 

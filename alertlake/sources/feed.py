@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alertlake.functions.json_text import element_texts
+from alertlake.session import pin_utc
 from alertlake.sources.tables import FEED_SNAPSHOTS, table_path
 
 COPY_TAG = "_copy_tag"
@@ -52,6 +54,9 @@ def vkind(v: Column) -> Column:
 
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared-schema scan of ``feed_snapshots`` with a copy tag per row."""
+    pin_utc(spark)
+    # of a key that an object repeats, the last value counts
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     df = spark.read.schema(FEED_SNAPSHOTS).parquet(table_path(data_dir, "feed_snapshots"))
     df = df.select(*SNAPSHOT_COLUMNS, F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias(COPY_TAG))
     return spread(spark, df)
@@ -108,7 +113,7 @@ def snapshot_rejection(df: DataFrame) -> Column:
     )
 
 
-def unnest_features(classified: DataFrame, limit: int | None = None, keep: list[str] | None = None) -> DataFrame:
+def unnest_features(classified: DataFrame, limit: int | None = None, keep: list[str] | None = None, exact: bool = False) -> DataFrame:
     """One row per element of each ok snapshot's features list, in feed order.
 
     Columns: the snapshot columns in ``keep`` plus ``pos`` (0-based),
@@ -117,7 +122,9 @@ def unnest_features(classified: DataFrame, limit: int | None = None, keep: list[
     ``valid`` (an object whose properties is an object or absent).
 
     ``limit`` keeps only the first ``limit`` elements of each snapshot; 0 or
-    None means all, and a negative limit is refused.
+    None means all, and a negative limit is refused. With ``exact``, a column
+    ``text`` has each element's text with numbers as written, which flattening
+    needs; it costs a pass of the bodies through Arrow.
     """
     if limit is not None and limit < 0:
         raise ValueError("limit must be None, 0 or positive")
@@ -129,9 +136,13 @@ def unnest_features(classified: DataFrame, limit: int | None = None, keep: list[
     pairs = F.zip_with(
         F.col("features").cast("array<variant>"), raw_list, lambda v, r: F.struct(v.alias("v"), r.alias("r"))
     )
+    if exact:
+        pairs = F.zip_with(pairs, element_texts("body"), lambda p, t: F.struct(p["v"].alias("v"), p["r"].alias("r"), t.alias("t")))
+    texts = [F.col("_pair.t").alias("text")] if exact else []
     exploded = lists.select(*keep, F.posexplode(pairs).alias("pos", "_pair")).select(
-        *keep, "pos", F.col("_pair.v").alias("feature"), F.col("_pair.r").alias("_raw")
+        *keep, "pos", F.col("_pair.v").alias("feature"), F.col("_pair.r").alias("_raw"), *texts
     )
+    keep = [*keep, "text"] if exact else keep
     if limit:
         exploded = exploded.where(F.col("pos") < limit)
     raw = F.col("_raw")
@@ -180,9 +191,3 @@ def prop_text(name: str) -> Column:
     null as SQL null."""
     v = vget(F.col("props"), name)
     return F.when(vkind(v).isin("string", "number", "boolean"), F.try_variant_get(v, "$", "string"))
-
-
-def valid_features(spark: SparkSession, data_dir: str, limit: int | None = None, keep: list[str] | None = None) -> DataFrame:
-    """Valid features of distinct ok snapshots."""
-    snaps = classify_snapshots(distinct_snapshots(read_snapshots(spark, data_dir)))
-    return unnest_features(snaps, limit=limit, keep=keep).where("valid")

@@ -98,10 +98,3 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
-
-
-def read_catalog_table(spark: SparkSession, name: str) -> DataFrame | None:
-    """The catalog table ``name``, or None when it does not exist."""
-    if spark.catalog.tableExists(name):
-        return spark.table(name)
-    return None

@@ -3,12 +3,12 @@
 import hashlib
 import json
 
-import pytest
 
 from pyspark.sql import functions as F
 
 from alertlake.functions.hashing import content_hash
-from alertlake.functions.text import alert_label, list_text, safe_id
+from alertlake.functions.json_text import json_leaves
+from alertlake.functions.text import alert_label, safe_id
 from alertlake.functions.time import download_stamp, strict_instant, wall_clock
 
 
@@ -49,7 +49,7 @@ def test_safe_id_replaces_both_slashes_only(spark):
 def test_list_text_rules(spark):
     raws = ['["a", "b"]', "[1, 2.0, -3.5]", "[true, false]", "[]", '["a", null]', "[[1], [2]]", '[{"k": 1}]', '["x", 1, true]']
     df = spark.createDataFrame([(i, r) for i, r in enumerate(raws)], "i int, raw string")
-    out = df.orderBy("i").select(list_text(F.col("raw"), F.parse_json("raw")).alias("t")).collect()
+    out = df.orderBy("i").select(json_leaves("raw")[0]["value_text"].alias("t")).collect()
     got = [r[0] for r in out]
     assert got[0] == "a, b"
     assert got[1] == "1, 2.0, -3.5"
@@ -61,10 +61,9 @@ def test_list_text_rules(spark):
     assert got[7] == "x, 1, True"
 
 
-@pytest.mark.xfail(strict=True, reason="Spark's JSON reader rewrites exponent-form numbers in list text")
-def test_list_text_keeps_exponent_form(spark):
-    df = spark.createDataFrame([("[-3.5e2]",)], "raw string")
-    assert df.select(list_text(F.col("raw"), F.parse_json("raw"))).first()[0] == "-3.5e2"
+def test_list_text_keeps_numbers_as_written(spark):
+    df = spark.createDataFrame([("[-3.5e2, 1.50, 12345678901234567890.5]",)], "raw string")
+    assert df.select(json_leaves("raw")[0]["value_text"]).first()[0] == "-3.5e2, 1.50, 12345678901234567890.5"
 
 
 def _expected_id(value) -> str:
