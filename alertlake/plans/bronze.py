@@ -19,15 +19,14 @@ store cannot change what the anti join already decided.
 from __future__ import annotations
 
 import datetime as dt
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertlake.operators.flatten import discover_columns, flatten_wide
-from alertlake.operators.identity import METADATA_COLUMNS, batch_key_expr, with_identity
-from alertlake.session import materialize, shared_dir
+from alertlake.operators.identity import METADATA_COLUMNS, RECORD_PREFIX, batch_key_expr, with_identity
+from alertlake.session import fresh_path, materialize, path_exists, shared_dir
 from alertlake.sinks.files import (
     HOUR_PARTITIONS,
     record_body,
@@ -58,7 +57,8 @@ def good_snapshots(spark: SparkSession, data_dir: str, where: Column | None = No
 
 class RecordStore:
     """The raw record store: a listing of keys stored before, plus the
-    records this library wrote as JSON under ``root`` (hour-partitioned)."""
+    records this library wrote under ``root``, hour-partitioned or as one
+    document each. ``root`` may be on any storage that Spark reads."""
 
     def __init__(self, spark: SparkSession, root: str, listing: DataFrame | None = None):
         self.spark = spark
@@ -66,18 +66,25 @@ class RecordStore:
         self.listing = listing
 
     def written(self) -> DataFrame | None:
-        if not os.path.exists(_local(self.root)):
+        if not path_exists(self.spark, self.root):
             return None
         schema = "object_key string, snapshot_id bigint, pos int, alert_id string, download_timestamp string, " + ", ".join(
             f"{p} string" for p in HOUR_PARTITIONS
         )
         return self.spark.read.schema(schema).json(self.root)
 
-    def keys(self) -> DataFrame:
+    def documents(self, root: str) -> DataFrame | None:
+        """Keys of the documents under ``root``, told from their paths."""
+        if not path_exists(self.spark, root):
+            return None
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json").load(root)
+        return files.select(F.regexp_extract("path", rf"({RECORD_PREFIX}/\d+/\d+/\d+/\d+/[^/]*)$", 1).alias("object_key"))
+
+    def keys(self, sink: str = "partitioned", doc_root: str | None = None) -> DataFrame:
         parts = []
         if self.listing is not None:
             parts.append(self.listing.select("object_key"))
-        w = self.written()
+        w = self.documents(doc_root or self.root) if sink == "documents" else self.written()
         if w is not None:
             parts.append(w.select("object_key"))
         if not parts:
@@ -88,10 +95,6 @@ class RecordStore:
         return out
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def mark_first_writes(valid: DataFrame, stored_keys: DataFrame, order: tuple[str, ...] = FETCH_ORDER) -> DataFrame:
     """Adds ``saved``: the first candidate of its object_key in ``order`` (then
     pos) whose key the store does not hold. Keys compare as exact text.
@@ -183,7 +186,7 @@ def run_ingest(
     ndjson is compact). Rejected items go to ``quarantine`` when given.
     """
     shared_dir(spark)
-    elements = materialize(classify_elements(snaps, store.keys(), run_ts, limit, order), "ingest-outcomes")
+    elements = materialize(classify_elements(snaps, store.keys(sink, doc_root), run_ts, limit, order), "ingest-outcomes")
     counts = ingest_counts(snaps, elements)
     rejected = rejected_items(snaps, elements)
     saved = elements.where(F.col("outcome") == "saved")
@@ -247,8 +250,6 @@ def features_with_identity(spark: SparkSession, data_dir: str, run_ts: dt.dateti
 
 
 def _store(spark: SparkSession, data_dir: str, name: str) -> RecordStore:
-    from alertlake.session import fresh_path
-
     return RecordStore(spark, fresh_path(spark, name), read_table(spark, data_dir, "stored_objects"))
 
 
@@ -305,8 +306,6 @@ def limited_ingest_counts(spark: SparkSession, data_dir: str, limit: int = 10) -
 
 
 def batch_ingest_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    from alertlake.session import fresh_path
-
     root = fresh_path(spark, "bronze-batch")
     return run_batch_ingest(spark, good_snapshots(spark, data_dir), root).select(
         "batch_key", *RECORD_COLUMNS[1:]

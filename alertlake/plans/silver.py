@@ -34,9 +34,9 @@ from alertlake.operators.identity import with_alert_id
 from alertlake.operators.sequence import previous_value
 from alertlake.operators.spatial import geometry_polygons, match_points
 from alertlake.plans.bronze import KEEP, good_snapshots
-from alertlake.session import fresh_path, pin_utc
+from alertlake.session import fresh_path, materialize, pin_utc
 from alertlake.sinks.files import write_parquet_append
-from alertlake.sources.feed import prop_string, prop_text, unnest_features, vget, vkind
+from alertlake.sources.feed import SNAPSHOT_COLUMNS, classify_snapshots, prop_string, prop_text, unnest_features, vget, vkind
 from alertlake.sources.tables import LOCATION_COLUMNS, LOCATIONS, read_table
 
 AS_OF = dt.datetime(2025, 4, 15, 12, 0, 0)
@@ -72,11 +72,19 @@ def is_active(at: Column) -> Column:
     )
 
 
+def chosen_snapshots(snaps: DataFrame, ids: DataFrame) -> DataFrame:
+    """Only the snapshots that ``ids`` lists, parsed afresh. Their bodies are
+    stored first: a plain semi-join would let the optimizer parse every body
+    below it."""
+    raw = snaps.select(*SNAPSHOT_COLUMNS).join(ids.select("snapshot_id"), "snapshot_id", "left_semi")
+    return classify_snapshots(materialize(raw, "chosen-snapshots"))
+
+
 def latest_snapshots(snaps: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Each feed's last ok snapshot fetched at or before ``as_of``."""
     meta = snaps.where(F.col("ok") & (F.col("fetched_at") <= F.lit(as_of)))
     last = meta.groupBy("feed").agg(F.max(F.struct("fetched_at", "snapshot_id")).alias("m"))
-    return snaps.join(last.select(F.col("m.snapshot_id").alias("snapshot_id")), "snapshot_id", "left_semi")
+    return chosen_snapshots(snaps, last.select(F.col("m.snapshot_id").alias("snapshot_id")))
 
 
 def active_alerts(snaps: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -421,9 +429,9 @@ def lookup_parity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     horizon = F.lit(used.agg(F.max("requested_at")).first()[0] or dt.datetime(1970, 1, 1)) + F.expr("INTERVAL 1 DAY")
     intervals = snapshot_intervals(snaps.select("feed", "snapshot_id", "fetched_at", "ok"), horizon)
-    force = in_force_at(intervals, used.select("response_id", "requested_at"), "response_id", "requested_at")
+    force = materialize(in_force_at(intervals, used.select("response_id", "requested_at"), "response_id", "requested_at"), "in-force")
     pts = used.select("response_id", "requested_at", *POINT).join(force, "response_id")
-    feats = alert_features(snaps).where(F.col("polygons").isNotNull())
+    feats = alert_features(chosen_snapshots(snaps, force)).where(F.col("polygons").isNotNull())
     hits = match_points(pts, feats, ["response_id", "requested_at"], ["alert_id", "valid_from", "valid_to"], extra_keys=["snapshot_id"])
     local = hits.where(is_active(F.col("requested_at"))).select("response_id", "alert_id").distinct()
 
@@ -451,8 +459,8 @@ def enrich_days(locations: DataFrame, snaps: DataFrame, first: dt.date, last: dt
     ).select(F.to_timestamp(F.concat(F.col("day").cast("string"), F.lit(f" {hour:02d}:00:00"))).alias("queried_at"))
     horizon = F.lit(dt.datetime.combine(last, dt.time(hour)) + dt.timedelta(days=1))
     intervals = snapshot_intervals(snaps.select("feed", "snapshot_id", "fetched_at", "ok"), horizon)
-    force = in_force_at(intervals, days.withColumn("t", F.col("queried_at")), "queried_at", "t")
-    feats = alert_features(snaps).join(force, "snapshot_id")
+    force = materialize(in_force_at(intervals, days.withColumn("t", F.col("queried_at")), "queried_at", "t"), "in-force")
+    feats = alert_features(chosen_snapshots(snaps, force)).join(force, "snapshot_id")
     alerts = feats.where(is_active(F.col("queried_at")))
     point_days = locations.select(*POINT).distinct().select(
         *POINT, F.explode(F.sequence(F.lit(first), F.lit(last))).alias("_d")

@@ -42,6 +42,12 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the storage that its scheme names."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
 def fresh_name(prefix: str) -> str:
     """A unique identifier usable as a table or namespace name."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import os
-
 import sys
 
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,24 +38,18 @@ def write_parquet_append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 class _DocumentWriter(DataSourceWriter):
     def __init__(self, root: str):
-        self.root = local_path(root)
+        self.root = root
 
     def write(self, iterator):
-        n = 0
+        storage, base = fs.FileSystem.from_uri(self.root) if ":" in self.root else (fs.LocalFileSystem(), self.root)
         for row in iterator:
-            target = os.path.join(self.root, row["object_key"])
-            os.makedirs(os.path.dirname(target), exist_ok=True)
-            tmp = target + ".part"
-            with open(tmp, "w", encoding="utf-8") as fh:
-                fh.write(row["body"])
-            os.replace(tmp, target)
-            n += 1
+            target = f"{base.rstrip('/')}/{row['object_key']}"
+            storage.create_dir(os.path.dirname(target), recursive=True)
+            with storage.open_output_stream(target + ".part") as out:
+                out.write(row["body"].encode())
+            storage.move(target + ".part", target)
         return WriterCommitMessage()
 
 

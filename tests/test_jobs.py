@@ -43,6 +43,14 @@ def test_ingest_counts_add_up_and_rerun_writes_nothing(spark, small):
     assert c.set_index("snapshot_id").total.equals(first.set_index("snapshot_id").total)
 
 
+def test_documents_are_stored_once(spark, small):
+    store = RecordStore(spark, fresh_path(spark, "documents"))
+    snaps = good_snapshots(spark, small)
+    first = run_ingest(spark, snaps, store, sink="documents")
+    assert first.saved_count == len(_files(store.root)) > 0
+    assert run_ingest(spark, snaps, store, sink="documents").saved_count == 0
+
+
 def test_restart_equals_one_run(spark, small):
     one = bronze.ingest_records(spark, small).select("object_key", "snapshot_id", "pos", "alert_id")
     two = bronze.restart_records(spark, small)

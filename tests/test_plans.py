@@ -47,3 +47,8 @@ def test_poll_reports_scan_only_needed_columns(spark, tiny):
     plan = _plan(polls.arrival_lag(spark, tiny))
     schema = plan.split("ReadSchema: ", 1)[1].split("\n", 1)[0]
     assert "alerts" not in schema and "city" not in schema
+
+
+def test_only_chosen_snapshots_are_parsed(spark, tiny):
+    read = silver.active_alerts(silver._inputs(spark, tiny)[1], silver.AS_OF).inputFiles()
+    assert read and all("chosen-snapshots" in path for path in read)
