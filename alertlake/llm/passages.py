@@ -1,13 +1,17 @@
 """Removal of passages that repeat across documents or within one.
 
-Texts are cut into sentences, at clause marks and line breaks too, so that a
-passage pasted into the middle of a sentence still lines up. Words picked by
-their hash end a sentence as well, which cuts texts without marks alike
-wherever they stand. From every
-sentence on, a span takes as many sentences as make up a minimum of sentences
-and words. Spans meet by hash over the whole corpus. The first occurrence of a
-span, by document id and then by place, stays; sentences that any later
-occurrence covers are removed.
+Texts are cut into pieces at sentence and clause marks and at line breaks.
+Where a few neighbouring words have no mark, the one with the lowest hash ends
+a piece. So words are cut alike wherever they stand, and a passage pasted into
+the middle of a sentence still lines up. From every piece on, a span takes as
+many pieces as make up a minimum of words. Spans meet by hash over the whole
+corpus. The first occurrence of a span, by document id and then by place,
+stays; pieces that any later occurrence covers are removed.
+
+Every shared passage of ``4 * WINDOW + SPAN_WORDS - 3`` words, which is 50, holds
+a common span: the words next to its ends, whose windows reach outside, may be
+cut differently, then a cut comes within one window, and another within one
+window after the span's minimum.
 """
 
 from __future__ import annotations
@@ -16,23 +20,35 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertlake.llm.text import ODD, mix, powers, text_slices, word_hashes, words
 from alertlake.sources.tables import table_path
 
-SPAN_SENTENCES = 3
 SPAN_WORDS = 25
 #: Last bytes of words that end a sentence or clause.
 MARKS = np.isin(np.arange(256), list(b".!?,;:"))
-#: One word in so many ends a sentence by its hash.
-HASHED_END = 8
+#: So many neighbouring words of a text hold the end of a piece.
+WINDOW = 7
 INVERSE = np.uint64(pow(int(ODD), -1, 1 << 64))
 
 
+def piece_ends(hashes: np.ndarray, marked: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Which words end a piece: marked ones, and those with the lowest hash of any
+    ``WINDOW`` neighbours in a text that have no mark; of equal words, all."""
+    n = len(hashes)
+    if n < WINDOW:
+        return marked
+    rank = np.where(marked, np.uint64(0), hashes)
+    lowest = sliding_window_view(rank, n - WINDOW + 1).min(axis=0)
+    lowest[row[WINDOW - 1 :] != row[: n - WINDOW + 1]] = 0
+    return rank == sliding_window_view(np.pad(lowest, WINDOW - 1), n).max(axis=0)
+
+
 class Spans:
-    """Sentence spans of a run of texts: ``hashes``, the row of each, and the
+    """Spans of pieces of a run of texts: ``hashes``, the row of each, and the
     bytes from ``start`` to ``end`` that it covers."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray) -> None:
@@ -40,21 +56,25 @@ class Spans:
         n = len(begin)
         hashes = word_hashes(data, begin, stop)
         breaks = np.concatenate(([0], np.cumsum(data == 10)))
-        first = np.ones(n + 1, bool)
+        by_words = np.ones(n + 1, bool)
+        first = by_words.copy()
         if n:
-            marked = MARKS[data[stop[:-1] - 1]] | (hashes[:-1] % np.uint64(HASHED_END) == 0)
-            first[1:-1] = (row[1:] != row[:-1]) | marked | (breaks[begin[1:]] > breaks[stop[:-1]])
+            by_words[1:-1] = (row[1:] != row[:-1]) | piece_ends(hashes, MARKS[data[stop - 1]], row)[:-1]
+            first[1:-1] = by_words[1:-1] | (breaks[begin[1:]] > breaks[stop[:-1]])
         bounds = np.flatnonzero(first)
-        sentence = np.arange(len(bounds) - 1)
-        last = np.maximum(sentence + SPAN_SENTENCES, np.searchsorted(bounds, bounds[:-1] + SPAN_WORDS))
+        piece = np.arange(len(bounds) - 1)
+        last = np.searchsorted(bounds, bounds[:-1] + SPAN_WORDS)
+        # a passage may be wrapped into other lines elsewhere, so spans also end where words alone make a cut
+        steady = np.append(np.flatnonzero(by_words[bounds]), len(bounds))
+        wrapped = steady[np.searchsorted(bounds[steady[:-1]], bounds[:-1] + SPAN_WORDS)]
         # each text's last words have a span of their own, else none might reach them
-        close = np.flatnonzero(np.diff(row[bounds[:-1]], append=-1)) + 1 if n else sentence
-        open_at = np.minimum(close - SPAN_SENTENCES, np.searchsorted(bounds, bounds[close] - SPAN_WORDS, "right") - 1)
-        sentence, last = np.append(sentence, open_at), np.append(last, close)
-        fits = (sentence >= 0) & (last < len(bounds))
-        sentence, last = np.divmod(np.unique(sentence[fits] * len(bounds) + last[fits]), len(bounds))
-        within = row[bounds[sentence]] == row[bounds[last] - 1]
-        a, b = bounds[sentence[within]], bounds[last[within]]
+        close = np.flatnonzero(np.diff(row[bounds[:-1]], append=-1)) + 1 if n else piece
+        open_at = np.searchsorted(bounds, bounds[close] - SPAN_WORDS, "right") - 1
+        piece, last = np.concatenate((piece, piece, open_at)), np.concatenate((last, wrapped, close))
+        fits = (piece >= 0) & (last < len(bounds))
+        piece, last = np.divmod(np.unique(piece[fits] * len(bounds) + last[fits]), len(bounds))
+        within = row[bounds[piece]] == row[bounds[last] - 1]
+        a, b = bounds[piece[within]], bounds[last[within]]
         factor = powers(n + 1)
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * factor[:n])))
         back = np.multiply.accumulate(np.concatenate((np.ones(1, np.uint64), np.full(n, INVERSE))))

@@ -93,6 +93,23 @@ def test_repeated_passages_go_and_first_ones_stay(spark):
         assert len(cut) == len(t or "") - len(texts[i] or "")
 
 
+def test_short_passages_without_marks_are_found_inside_sentences(spark):
+    """Made-up texts: each pair shares 51 words, in one of the two over several lines."""
+    rng = random.Random(7)
+    own = lambda n, kinds=9000: " ".join(f"w{rng.randrange(kinds)}" for _ in range(n))
+    rows, shared = [], 200
+    for i in range(shared):
+        passage = own(51, 9000 if i % 4 else 3)
+        rows.append((2 * i, f"{own(20)} {passage} {own(20)}"))
+        rows.append((2 * i + 1, f"{own(33)} {re.sub(r'((?:[^ ]+ ){10})', lambda m: m[1][:-1] + chr(10), passage)} {own(12)}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in passages.without_repeats(docs).collect()}
+    for i in range(shared):
+        before, after = rows[2 * i + 1][1].split(), got[2 * i + 1].text.split()
+        assert len(before) - len(after) >= passages.SPAN_WORDS
+        assert after[:33] == before[:33] and after[-12:] == before[-12:]
+
+
 def test_fingerprints_tell_edits_from_other_texts(spark):
     words = [f"w{i}" for i in range(400)]
     texts = [None, "é", " ".join(words[:200]), "\n".join(words[200:300]), "a\n\nb  c", "a\n\nb  c", " ".join(words[300:])]
