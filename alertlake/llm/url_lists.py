@@ -60,8 +60,8 @@ def listed_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     ``captures``: which list entries covered its URL when it was fetched.
 
     An entry is valid from its listing on, until just before its removal. A
-    null URL or time is never blocked. Rows that repeat a ``page_id`` with equal
-    URL and time become one; other columns are ignored."""
+    null URL or time is never blocked. Repeated captures come back as often as they
+    are given; other columns are ignored."""
     last = captures.agg(F.max("fetched_at").alias("last"))
     # one row
     spans = validity(changes).crossJoin(F.broadcast(last)).where("valid_from <= last")
@@ -69,13 +69,15 @@ def listed_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     cut = spans.select(
         "entry", "category", "valid_from", "valid_to", F.explode(F.sequence(_period(F.col("valid_from")), _period(until))).alias("period")
     )
-    looked_up = captures.select("page_id", "url", "fetched_at", _period(F.col("fetched_at")).alias("period"), F.explode_outer(url_keys(F.col("url"))).alias("key"))
+    once = captures.groupBy("page_id", "url", "fetched_at").agg(F.count("*").alias("copies"))
+    looked_up = once.select("page_id", "url", "fetched_at", "copies", _period(F.col("fetched_at")).alias("period"), F.explode_outer(url_keys(F.col("url"))).alias("key"))
     valid = (F.col("c.fetched_at") >= F.col("l.valid_from")) & (F.col("l.valid_to").isNull() | (F.col("c.fetched_at") < F.col("l.valid_to")))
     held = looked_up.alias("c").join(
         cut.alias("l"), (F.col("c.key") == F.col("l.entry")) & (F.col("c.period") == F.col("l.period")) & valid, "left"
     )
     return (
-        held.groupBy("c.page_id", "c.url", "c.fetched_at")
+        held.groupBy("c.page_id", "c.url", "c.fetched_at", "c.copies")
         .agg(F.sort_array(F.collect_set("l.category")).alias("categories"), F.sort_array(F.collect_set("l.entry")).alias("entries"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
         .select("page_id", "url", "fetched_at", (F.size("entries") > 0).alias("blocked"), "categories", "entries")
     )

@@ -26,3 +26,11 @@ def test_captures_meet_the_entries_valid_when_fetched(spark):
     assert all(r.blocked == bool(r.categories) for r in got.values())
     assert listed_captures(captures.where("false"), changes).count() == 0
     assert listed_captures(captures, changes.where("false")).where("blocked").count() == 0
+
+
+def test_repeated_captures_all_come_back(spark):
+    changes = spark.createDataFrame([("example.com", "spam", DAY(2), True)], "entry string, category string, changed_at timestamp, listed boolean")
+    rows = [(1, "http://example.com/a", DAY(3))] * 3 + [(1, "http://example.com/a", DAY(1))] + [(None, None, None)] * 2
+    captures = spark.createDataFrame(rows, "page_id long, url string, fetched_at timestamp")
+    got = [(r.page_id, r.url, r.fetched_at, r.blocked) for r in listed_captures(captures, changes).collect()]
+    assert sorted(got, key=str) == sorted([(*r, r[2] == DAY(3)) for r in rows], key=str)
