@@ -66,6 +66,16 @@ class LanguageModel:
         bucket, first = trigrams(data, start, end)
         return np.add.reduceat(self.log_share[bucket], first, axis=0), bounds
 
+    def fits(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Whether at least half of each row's words without digits are likelier in
+        some language than if all trigram buckets had equal chances."""
+        start, end, row = words(data, offsets)
+        likelier = self.word_scores(data, offsets)[0].max(axis=1) > (start - end) * np.log(BUCKETS)
+        digits = np.concatenate(([0], np.cumsum((data >= 48) & (data <= 57))))
+        plain = digits[end] == digits[start]
+        rows = len(offsets) - 1
+        return 2 * np.bincount(row[plain & likelier], minlength=rows) >= np.bincount(row[plain], minlength=rows)
+
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, np.ndarray] = {}
@@ -156,6 +166,22 @@ def language_mixture(model: LanguageModel):
     return lambda text: F.when(F.col(text).rlike(r"\p{L}"), mixture(text)).otherwise(F.array().cast("array<struct<lang:string,share:double>>"))
 
 
+def known_language(model: LanguageModel):
+    """A column function from texts to whether they are in languages that the
+    model knows. False for a text that is null or has no letter, and for any text
+    if the model knows no language. Words with digits don't count, so a text whose
+    words all have some is taken as known."""
+    if not model.names:
+        return lambda text: F.lit(False)
+
+    @F.arrow_udf("boolean")
+    def known(texts: pa.Array) -> pa.Array:
+        slices = text_slices(lowered(pa.record_batch([texts], ["text"])), "text")
+        return pa.array(np.concatenate([np.zeros(0, bool), *(model.fits(data, offsets) for _, data, offsets in slices)]))
+
+    return lambda text: F.coalesce(F.col(text).rlike(r"\p{L}") & known(text), F.lit(False))
+
+
 def fold(folds: int) -> Column:
     """A stable fold number of a row from its ``doc_id``."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

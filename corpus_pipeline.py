@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertlake.llm.languages import fold, language_mixture, learn_languages
+from alertlake.llm.languages import fold, known_language, learn_languages
 from alertlake.llm.near_duplicates import near_duplicates
 from alertlake.llm.packing import packed_documents
 from alertlake.llm.passages import without_repeats
@@ -30,8 +30,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with text in a language that the labelled ones teach."""
     table = spark.read.parquet(table_path(sf_dir, "documents"))
-    languages = language_mixture(learn_languages(table.where(fold(5) != 0)))
-    return docs.where(F.size(languages("text")) > 0)
+    return docs.where(known_language(learn_languages(table.where(fold(5) != 0)))("text"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
