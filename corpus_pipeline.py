@@ -33,10 +33,21 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return docs.where(known_language(learn_languages(table.where(fold(5) != 0)))("text"))
 
 
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """One row for each id and text, the one whose other columns sort first."""
+    rest = [c for c in docs.columns if c not in ("doc_id", "text")]
+    rows = docs.groupBy("doc_id", "text").agg(F.min(F.struct(*(rest or [F.lit(0)]))).alias("rest"))
+    return rows.select(*(F.col("rest").getField(c).alias(c) if c in rest else F.col(c) for c in docs.columns))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the lowest id."""
+    """One document of each group of near duplicates, the one with the lowest id.
+
+    Rows that repeat an id and its text become one. Documents without an id are
+    in no group: they stay, those with equal texts as one."""
     firsts = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.hint("merge").join(firsts, "doc_id", "left_semi").select(docs.columns)
+    kept = docs.hint("merge").join(firsts, "doc_id", "left_semi").select(docs.columns)
+    return one_of_each(kept).unionByName(one_of_each(docs.where("doc_id is null")))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
