@@ -18,7 +18,7 @@ class _Number(str):
 
 
 def _loads(text: str):
-    return json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=_Number)
+    return json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=_Number, strict=False)
 
 
 def _encode(value, out: list[str]) -> None:

@@ -9,17 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
-import sys
-
-from pyspark import cloudpickle
-
-from alertlake.functions import canonical_json
 from alertlake.functions.canonical_json import content_id
 
-# Ship the helpers with the UDF so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(canonical_json)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 FINGERPRINT_SEPARATOR = "||"
 
 

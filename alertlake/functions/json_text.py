@@ -61,6 +61,11 @@ def element_texts(body: pa.Array) -> pa.Array:
     return pa.array([_elements(text) for text in body.to_pylist()], pa.list_(pa.string()))
 
 
+def _whole(text: str) -> str:
+    """Half of a surrogate pair, which no UTF-8 text can hold, becomes ``?``."""
+    return text if text.isascii() else text.encode(errors="replace").decode()
+
+
 def _written(value: object) -> str:
     if isinstance(value, dict):
         return "{" + ", ".join(f"{json.dumps(k)}: {_written(v)}" for k, v in value.items()) + "}"
@@ -93,6 +98,7 @@ def _leaves(text: str | None) -> list[dict] | None:
         return None
     found: dict[str, object] = {}
     for name, value in _walk(json.loads(text, parse_int=Number, parse_float=Number, strict=False), ()):
+        name, value = _whole(name), _whole(value) if type(value) is str else value
         if value is not None or name not in found:
             found[name] = value
     return [

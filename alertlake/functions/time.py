@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,7 +15,13 @@ WALL_CLOCK_PATTERN = r"^(\d{4}-\d{1,2}-\d{1,2}T\d{1,2}:\d{1,2}:\d{1,2})Z?(?:\+.*
 
 # An instant written exactly with seconds and a zone designator; the offset
 # is applied when reading it.
-INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})$"
+INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})\z"
+
+
+def utc(moment: dt.datetime) -> Column:
+    """A moment as a literal; one without a zone is in UTC, whatever zone the
+    driver's machine is in."""
+    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc))
 
 
 def wall_clock(text: Column) -> Column:

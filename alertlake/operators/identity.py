@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from alertlake.functions.hashing import content_hash
 from alertlake.functions.text import safe_id
 from alertlake.functions.time import download_stamp, hour_parts, wall_clock
-from alertlake.sources.feed import prop_string, prop_text
+from alertlake.sources.feed import lacks_id, prop_string, prop_text
 
 TIME_FIELDS = ("effective", "onset", "sent")
 METADATA_COLUMNS = ["download_timestamp", "alert_id", "alert_year", "alert_month", "alert_day", "alert_hour"]
@@ -22,16 +22,12 @@ def _ntz(ts: dt.datetime) -> Column:
     return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
-def id_is_missing() -> Column:
-    pid = prop_text("id")
-    return pid.isNull() | (pid == "")
-
-
 def with_alert_id(df: DataFrame) -> DataFrame:
     """``alert_id``: properties.id as text when present, non-null and not
-    empty; otherwise the 16-hex content id of the whole feature."""
-    missing = id_is_missing()
-    hashed = content_hash(F.when(missing, F.col("raw")))
+    empty; otherwise the 16-hex content id of the whole feature, numbers as
+    written."""
+    missing = lacks_id(F.col("feature"))
+    hashed = content_hash(F.when(missing, F.col("text")))
     return df.withColumn("id_from_content", missing).withColumn(
         "alert_id", F.when(missing, hashed).otherwise(prop_text("id"))
     )

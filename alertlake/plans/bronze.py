@@ -24,6 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alertlake.functions.time import utc
 from alertlake.operators.flatten import discover_columns, flatten_wide
 from alertlake.operators.identity import METADATA_COLUMNS, RECORD_PREFIX, batch_key_expr, with_identity
 from alertlake.session import fresh_path, materialize, path_exists, shared_dir
@@ -295,7 +296,7 @@ def restart_records(spark: SparkSession, data_dir: str, stop_at: dt.datetime = d
     """Ingest stopped after the snapshots fetched before ``stop_at``, then
     restarted over all snapshots: the records both runs wrote."""
     store = _store(spark, data_dir, "bronze-store")
-    run_ingest(spark, good_snapshots(spark, data_dir, F.col("fetched_at") < F.lit(stop_at)), store)
+    run_ingest(spark, good_snapshots(spark, data_dir, F.col("fetched_at") < utc(stop_at)), store)
     run_ingest(spark, good_snapshots(spark, data_dir), store)
     return store.written().select("object_key", "snapshot_id", "pos", "alert_id")
 

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertlake.functions.hashing import null_safe_fingerprint, row_fingerprint
+from alertlake.functions.time import utc
 from alertlake.session import fresh_name, fresh_path, pin_utc
 from alertlake.sinks.tables import append, create_namespace, create_partitioned, quote
 from alertlake.sources.tables import read_table
@@ -65,7 +66,7 @@ def poll_source(spark: SparkSession, data_dir: str, landed_before: dt.datetime |
     (optionally only rows landed before a moment)."""
     polls = read_table(spark, data_dir, "location_polls")
     if landed_before is not None:
-        polls = polls.where(F.col("landed_at") < F.lit(landed_before))
+        polls = polls.where(F.col("landed_at") < utc(landed_before))
     return polls.drop("landed_at")
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from alertlake.functions.text import LABEL_SEPARATOR, NO_ALERTS, alert_label
-from alertlake.functions.time import strict_instant
+from alertlake.functions.time import strict_instant, utc
 from alertlake.operators.identity import with_alert_id
 from alertlake.operators.sequence import previous_value
 from alertlake.operators.spatial import geometry_polygons, match_points
@@ -82,14 +82,14 @@ def chosen_snapshots(snaps: DataFrame, ids: DataFrame) -> DataFrame:
 
 def latest_snapshots(snaps: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Each feed's last ok snapshot fetched at or before ``as_of``."""
-    meta = snaps.where(F.col("ok") & (F.col("fetched_at") <= F.lit(as_of)))
+    meta = snaps.where(F.col("ok") & (F.col("fetched_at") <= utc(as_of)))
     last = meta.groupBy("feed").agg(F.max(F.struct("fetched_at", "snapshot_id")).alias("m"))
     return chosen_snapshots(snaps, last.select(F.col("m.snapshot_id").alias("snapshot_id")))
 
 
 def active_alerts(snaps: DataFrame, as_of: dt.datetime) -> DataFrame:
     feats = alert_features(latest_snapshots(snaps, as_of))
-    return feats.where(is_active(F.lit(as_of)))
+    return feats.where(is_active(utc(as_of)))
 
 
 def snapshot_intervals(snaps: DataFrame, horizon: Column) -> DataFrame:
@@ -146,7 +146,7 @@ def enrich_at(locations: DataFrame, alerts: DataFrame, as_of: dt.datetime) -> Da
     return out.select(
         *LOCATION_COLUMNS,
         F.coalesce(F.col("alerts"), F.lit(NO_ALERTS)).alias("alerts"),
-        F.lit(as_of).cast("timestamp").alias("queried_at"),
+        utc(as_of).alias("queried_at"),
     )
 
 
@@ -213,7 +213,7 @@ def response_summaries(responses: DataFrame) -> DataFrame:
 def latest_responses(responses: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Per exact point, its latest response at or before ``as_of`` (ties to
     the larger response_id), summarised."""
-    eligible = responses.where(F.col("requested_at") <= F.lit(as_of))
+    eligible = responses.where(F.col("requested_at") <= utc(as_of))
     pick = eligible.groupBy(*POINT).agg(F.max(F.struct("requested_at", "response_id")).alias("m"))
     chosen = eligible.join(pick.select(F.col("m.response_id").alias("response_id")), "response_id", "left_semi")
     return chosen.select(*POINT, response_text(F.col("kind"), F.col("status"), F.col("reason"), F.col("body")).alias("alerts"))
@@ -222,7 +222,7 @@ def latest_responses(responses: DataFrame, as_of: dt.datetime) -> DataFrame:
 def enrich_from_responses(locations: DataFrame, responses: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Every locations row with the recorded response for its point."""
     out = locations.join(latest_responses(responses, as_of), POINT, "left")
-    return out.select(*LOCATION_COLUMNS, "alerts", F.lit(as_of).cast("timestamp").alias("queried_at"))
+    return out.select(*LOCATION_COLUMNS, "alerts", utc(as_of).alias("queried_at"))
 
 
 RESPONSE_SCHEMA = "latitude double, longitude double, kind string, status int, reason string, body string"
@@ -256,7 +256,7 @@ def lookup_enrich(
     fetched = points.repartition(partitions).mapInPandas(run, RESPONSE_SCHEMA)
     texts = fetched.select(*POINT, response_text(F.col("kind"), F.col("status"), F.col("reason"), F.col("body")).alias("alerts"))
     out = locations.join(texts, POINT, "left")
-    return out.select(*LOCATION_COLUMNS, "alerts", F.lit(as_of).cast("timestamp").alias("queried_at"))
+    return out.select(*LOCATION_COLUMNS, "alerts", utc(as_of).alias("queried_at"))
 
 
 # ------------------------------------------------------------ validation
@@ -427,7 +427,8 @@ def lookup_parity(spark: SparkSession, data_dir: str) -> DataFrame:
         "response_id", F.try_variant_get(idv, "$", "string").alias("alert_id")
     ).distinct()
 
-    horizon = F.lit(used.agg(F.max("requested_at")).first()[0] or dt.datetime(1970, 1, 1)) + F.expr("INTERVAL 1 DAY")
+    last = used.agg(F.unix_micros(F.max("requested_at"))).first()[0] or 0
+    horizon = F.timestamp_micros(F.lit(last)) + F.expr("INTERVAL 1 DAY")
     intervals = snapshot_intervals(snaps.select("feed", "snapshot_id", "fetched_at", "ok"), horizon)
     force = materialize(in_force_at(intervals, used.select("response_id", "requested_at"), "response_id", "requested_at"), "in-force")
     pts = used.select("response_id", "requested_at", *POINT).join(force, "response_id")
@@ -457,7 +458,7 @@ def enrich_days(locations: DataFrame, snaps: DataFrame, first: dt.date, last: dt
     days = spark.range(1).select(
         F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day")
     ).select(F.to_timestamp(F.concat(F.col("day").cast("string"), F.lit(f" {hour:02d}:00:00"))).alias("queried_at"))
-    horizon = F.lit(dt.datetime.combine(last, dt.time(hour)) + dt.timedelta(days=1))
+    horizon = utc(dt.datetime.combine(last, dt.time(hour)) + dt.timedelta(days=1))
     intervals = snapshot_intervals(snaps.select("feed", "snapshot_id", "fetched_at", "ok"), horizon)
     force = materialize(in_force_at(intervals, days.withColumn("t", F.col("queried_at")), "queried_at", "t"), "in-force")
     feats = alert_features(chosen_snapshots(snaps, force)).join(force, "snapshot_id")

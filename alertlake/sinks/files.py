@@ -3,17 +3,12 @@
 from __future__ import annotations
 
 import os
-import sys
 
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
-# The document writer runs on executors; ship it by value with the job.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 HOUR_PARTITIONS = ["alert_year", "alert_month", "alert_day", "alert_hour"]
 
 

@@ -113,6 +113,13 @@ def snapshot_rejection(df: DataFrame) -> Column:
     )
 
 
+def lacks_id(feature: Column) -> Column:
+    """Whether a feature's ``properties.id`` is absent, empty or no scalar."""
+    value = vget(feature, "properties", "id")
+    text = F.when(vkind(value).isin("string", "number", "boolean"), F.try_variant_get(value, "$", "string"))
+    return F.coalesce(text, F.lit("")) == ""
+
+
 def unnest_features(classified: DataFrame, limit: int | None = None, keep: list[str] | None = None, exact: bool = False) -> DataFrame:
     """One row per element of each ok snapshot's features list, in feed order.
 
@@ -122,9 +129,10 @@ def unnest_features(classified: DataFrame, limit: int | None = None, keep: list[
     ``valid`` (an object whose properties is an object or absent).
 
     ``limit`` keeps only the first ``limit`` elements of each snapshot; 0 or
-    None means all, and a negative limit is refused. With ``exact``, a column
-    ``text`` has each element's text with numbers as written, which flattening
-    needs; it costs a pass of the bodies through Arrow.
+    None means all, and a negative limit is refused. A column ``text`` has each
+    element's text with numbers as written, which costs a pass of the body through
+    Arrow: content ids need it, so snapshots with an alert without an id have it,
+    and flattening needs it, so with ``exact`` all have it.
     """
     if limit is not None and limit < 0:
         raise ValueError("limit must be None, 0 or positive")
@@ -133,16 +141,18 @@ def unnest_features(classified: DataFrame, limit: int | None = None, keep: list[
     raw_list = F.from_json(F.col("body"), "struct<features: array<string>>").getField("features")
     # Pair each element's raw text with its parsed value before exploding, so
     # every output row carries only its own element, never the whole list.
-    pairs = F.zip_with(
-        F.col("features").cast("array<variant>"), raw_list, lambda v, r: F.struct(v.alias("v"), r.alias("r"))
-    )
+    items = F.col("features").cast("array<variant>")
+    pairs = F.zip_with(items, raw_list, lambda v, r: F.struct(v.alias("v"), r.alias("r")))
     if exact:
         pairs = F.zip_with(pairs, element_texts("body"), lambda p, t: F.struct(p["v"].alias("v"), p["r"].alias("r"), t.alias("t")))
-    texts = [F.col("_pair.t").alias("text")] if exact else []
-    exploded = lists.select(*keep, F.posexplode(pairs).alias("pos", "_pair")).select(
-        *keep, "pos", F.col("_pair.v").alias("feature"), F.col("_pair.r").alias("_raw"), *texts
-    )
-    keep = [*keep, "text"] if exact else keep
+        exploded, text = lists.select(*keep, F.posexplode(pairs).alias("pos", "_pair")), F.col("_pair.t")
+    else:
+        # A column of its own, so that jobs which use no ids run no Python.
+        texts = element_texts(F.when(F.exists(items, lacks_id), F.col("body")))
+        exploded = lists.select(*keep, pairs.alias("_pairs"), texts.alias("_texts"))
+        exploded, text = exploded.select(*keep, "_texts", F.posexplode("_pairs").alias("pos", "_pair")), F.get("_texts", F.col("pos"))
+    exploded = exploded.select(*keep, "pos", F.col("_pair.v").alias("feature"), F.col("_pair.r").alias("_raw"), text.alias("text"))
+    keep = [*keep, "text"]
     if limit:
         exploded = exploded.where(F.col("pos") < limit)
     raw = F.col("_raw")

@@ -1,11 +1,14 @@
 """Faulty or unusual inputs of single jobs, on rows made up for the tests."""
 
 import datetime as dt
+import hashlib
+import time
 
 from pyspark.sql import functions as F
 
-from alertlake.plans import feed, silver
-from alertlake.sources.tables import FEED_SNAPSHOTS, LOCATIONS
+from alertlake.functions.time import strict_instant, utc
+from alertlake.plans import bronze, feed, silver
+from alertlake.sources.tables import FEED_SNAPSHOTS, LOCATIONS, STORED_OBJECTS
 
 
 def _snapshots(spark, folder, bodies):
@@ -42,3 +45,40 @@ def test_stamps_are_utc_whatever_the_session_zone(spark, tmp_path):
         assert [r.download_timestamp for r in feed.envelopes(spark, folder).collect()] == ["2025-04-15T06:00:00Z"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_half_an_emoji_never_stops_a_job(spark, tmp_path):
+    # made-up alert whose texts were cut in the middle of an emoji
+    body = r'{"features": [{"properties": {"id": "a", "sent": "2025-04-15T00:00:00Z", "headline": "Storm \ud83d", "k\ud83d": ["x\ude00", 1], "ok": "😀"}}]}'
+    folder = _snapshots(spark, tmp_path, [body])
+    leaves = {r.column: r.value_json for r in feed.flattened_leaves(spark, folder).collect()}
+    assert leaves["properties_headline"] == '"Storm ?"' and leaves["properties_ok"] == '"\U0001F600"'
+    assert leaves["properties_k?"] == '"x?, 1"'
+    spark.createDataFrame([], STORED_OBJECTS).write.parquet(f"{folder}/stored_objects.parquet")
+    assert [r.properties_headline for r in bronze.ingest_records(spark, folder).collect()] == ["Storm ?"]
+
+
+def test_content_ids_keep_numbers_as_written(spark, tmp_path):
+    text = '{"z": 1.50, "properties": {"sent": "x\\ty", "n": [1e3, 12345678901234567890.5]}}'
+    folder = _snapshots(spark, tmp_path, ['{"features": [%s, {"properties": {"id": "b"}}]}' % text, '{"features": [{"properties": {"id": "c"}}]}'])
+    canonical = '{"properties": {"n": [1e3, 12345678901234567890.5], "sent": "x\\ty"}, "z": 1.50}'
+    want = hashlib.sha256(canonical.encode()).hexdigest()[:16]
+    assert [r.content_id for r in feed.content_ids(spark, folder).collect()] == [want]
+    assert {r.alert_id for r in feed.identities(spark, folder).collect()} == {want, "b", "c"}
+
+
+def test_moments_are_utc_whatever_the_machine_zone(spark, monkeypatch):
+    moment = dt.datetime(2025, 4, 15, 12)
+    try:
+        monkeypatch.setenv("TZ", "America/New_York")
+        time.tzset()
+        got = spark.range(1).select(utc(moment).cast("string"), utc(moment.replace(tzinfo=dt.timezone.utc)).cast("string")).first()
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert tuple(got) == ("2025-04-15 12:00:00", "2025-04-15 12:00:00")
+
+
+def test_an_instant_ends_with_its_zone(spark):
+    rows = spark.createDataFrame([("2025-04-15T00:00:00Z",), ("2025-04-15T00:00:00Z\n",)], "t string")
+    assert [r[0] is None for r in rows.select(strict_instant(F.col("t"))).collect()] == [False, True]
