@@ -68,9 +68,11 @@ class LanguageModel:
 
     def fits(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Whether at least half of each row's words without digits are likelier in
-        some language than if all trigram buckets had equal chances."""
+        some language of the row's mixture than if all trigram buckets had equal chances."""
         start, end, row = words(data, offsets)
-        likelier = self.word_scores(data, offsets)[0].max(axis=1) > (start - end) * np.log(BUCKETS)
+        scores, bounds = self.word_scores(data, offsets)
+        chosen = np.where(mixtures(scores, bounds)[row] > 0, scores, -np.inf)
+        likelier = chosen.max(axis=1) > (start - end) * np.log(BUCKETS)
         digits = np.concatenate(([0], np.cumsum((data >= 48) & (data <= 57))))
         plain = digits[end] == digits[start]
         rows = len(offsets) - 1
@@ -167,8 +169,8 @@ def language_mixture(model: LanguageModel):
 
 
 def known_language(model: LanguageModel):
-    """A column function from texts to whether they are in languages that the
-    model knows. False for a text that is null or has no letter, and for any text
+    """A column function from texts to whether the languages of their mixture
+    explain them. False for a text that is null or has no letter, and for any text
     if the model knows no language. Words with digits don't count, so a text whose
     words all have some is taken as known."""
     if not model.names:
