@@ -21,14 +21,16 @@ from alertlake.sources.tables import table_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity classifier passes."""
+    """Documents that the toxicity classifier passes: those without text always, and
+    all of them where ``labels`` don't show it both toxic and clean texts."""
     table = spark.read.parquet(table_path(sf_dir, "documents"))
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
     return docs.where(trained_score(table, labels)("text") < THRESHOLD)
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with text in a language that the labelled ones teach."""
+    """Documents whose text is explained by the mixture of labelled languages found for
+    it. Those without text or letters go."""
     table = spark.read.parquet(table_path(sf_dir, "documents"))
     return docs.where(known_language(learn_languages(table.where(fold(5) != 0)))("text"))
 
