@@ -40,7 +40,7 @@ NAMES = [
     ("apple-public-source", "apple", "apple public source", "1.0 1.1 1.2 2.0"),
     ("artistic", "artistic", "(?:perl )?artistic", "1.0 2.0"),
     ("boost", "boost", "boost(?: software)?", "1.0"),
-    ("bsd", "bsd", "(?:(?:original|modified|new|revised|simplified) )?bsd(?: style)?", ""),
+    ("bsd", "bsd", "(?:original |modified |new |revised |simplified )?bsd(?: style)?", ""),
     ("bsd-2-clause", "bsd", "(?:bsd (?:2|two) clause|(?:2|two) clause bsd)", ""),
     ("bsd-3-clause", "bsd", "(?:bsd (?:3|three) clause|(?:3|three) clause bsd)", ""),
     ("business-source", "business source", "business source", "1.1"),
@@ -92,7 +92,7 @@ CODES = [
     ("lgpl", "lgpl", "(?:gnu )?lgpl", "2.0 2.1 3.0"),
 ]
 
-TERMS = "(?:(?:the|a|an) )?(?:terms (?:and conditions )?of (?:(?:the|a|an) )?)?"
+TERMS = "(?:the |a |an )?(?:terms (?:and conditions )?of (?:the |a |an )?)?"
 #: How a name is used, the surest use first, and how sure each is.
 USES = [
     (f"licen[cs]ed under {TERMS}", 1.0),
