@@ -140,9 +140,11 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["word", "n", "near"])
 
     likely = vocabulary.select("word", "n").mapInArrow(edits, "word string, n long, near string")
-    pairs = likely.join(vocabulary.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near").select("word", "n", "near", "near_n")
-    shorter = pairs.where(F.length("near") < F.length("word"))
-    return pairs.unionByName(shorter.select(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n")))
+    pairs = likely.join(vocabulary.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
+    there = F.struct("word", "n", "near", "near_n")
+    back = F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
+    both = F.when(F.length("near") < F.length("word"), F.array(there, back)).otherwise(F.array(there))
+    return pairs.select(F.explode(both).alias("pair")).select("pair.*")
 
 
 def last_forms(forms: DataFrame) -> DataFrame:
