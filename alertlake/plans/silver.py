@@ -120,6 +120,14 @@ def distinct_locations(locations: DataFrame) -> DataFrame:
     return locations.dropDuplicates(["location_id"])
 
 
+def at_points(rows: DataFrame, per_point: DataFrame) -> DataFrame:
+    """``rows`` with the columns that ``per_point`` has for their exact coordinates,
+    null where it has none. Rows without a coordinate stay out of the join, where
+    they would all meet in one task."""
+    known = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    return rows.where(known).join(per_point, POINT, "left").unionByName(rows.where(~known), allowMissingColumns=True)
+
+
 def point_matches(points: DataFrame, alerts: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
     """(point, alert) pairs for distinct points inside active alerts."""
     return match_points(points, alerts, POINT, ["feed", "pos", "alert_id", "label"], extra_keys=extra_keys)
@@ -142,7 +150,7 @@ def enrich_at(locations: DataFrame, alerts: DataFrame, as_of: dt.datetime) -> Da
     Matching runs once per distinct point, then joins back to the rows."""
     points = locations.select(*POINT).distinct()
     summary = summarise(point_matches(points, alerts), POINT).drop("n_alerts")
-    out = locations.join(summary, POINT, "left")
+    out = at_points(locations, summary)
     return out.select(
         *LOCATION_COLUMNS,
         F.coalesce(F.col("alerts"), F.lit(NO_ALERTS)).alias("alerts"),
@@ -221,7 +229,7 @@ def latest_responses(responses: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 def enrich_from_responses(locations: DataFrame, responses: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Every locations row with the recorded response for its point."""
-    out = locations.join(latest_responses(responses, as_of), POINT, "left")
+    out = at_points(locations, latest_responses(responses, as_of))
     return out.select(*LOCATION_COLUMNS, "alerts", utc(as_of).alias("queried_at"))
 
 
@@ -255,7 +263,7 @@ def lookup_enrich(
     points = locations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(*POINT).distinct()
     fetched = points.repartition(partitions).mapInPandas(run, RESPONSE_SCHEMA)
     texts = fetched.select(*POINT, response_text(F.col("kind"), F.col("status"), F.col("reason"), F.col("body")).alias("alerts"))
-    out = locations.join(texts, POINT, "left")
+    out = at_points(locations, texts)
     return out.select(*LOCATION_COLUMNS, "alerts", utc(as_of).alias("queried_at"))
 
 
@@ -329,7 +337,7 @@ def point_alert_pairs(spark: SparkSession, data_dir: str, as_of: dt.datetime = A
     locs = distinct_locations(locs).select("location_id", *POINT)
     points = locs.select(*POINT).distinct()
     matches = point_matches(points, active_alerts(snaps, as_of))
-    out = locs.join(matches, POINT, "left")
+    out = at_points(locs, matches)
     return out.select("location_id", "latitude", "longitude", "feed", "pos", "alert_id")
 
 
@@ -337,7 +345,7 @@ def location_summaries(spark: SparkSession, data_dir: str, as_of: dt.datetime =
     locs, snaps = _inputs(spark, data_dir)
     locs = distinct_locations(locs).select("location_id", *POINT)
     summary = summarise(point_matches(locs.select(*POINT).distinct(), active_alerts(snaps, as_of)), POINT)
-    out = locs.join(summary, POINT, "left")
+    out = at_points(locs, summary)
     return out.select(
         "location_id",
         F.coalesce(F.col("alerts"), F.lit(NO_ALERTS)).alias("alerts"),
@@ -386,7 +394,7 @@ def alert_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
         F.countDistinct("alert_id").alias("n_alerts"),
         F.countDistinct(F.when(F.col("severe"), F.col("alert_id"))).alias("n_severe"),
     )
-    out = locs.join(per_point, POINT, "left")
+    out = at_points(locs, per_point)
     return out.select(
         "location_id",
         F.coalesce(F.col("n_alerts"), F.lit(0)).alias("n_alerts"),
