@@ -43,3 +43,15 @@ def previous_value(
         .withColumn("_has_previous", F.when(first_in_bucket, F.col("_carry_exists")).otherwise(F.lit(True)))
         .drop("_prev", "_rn", "_carry", "_carry_exists", b)
     )
+
+
+def running_total(df: DataFrame, key: str, order: str, value: Column, bucket: Column, out: str) -> DataFrame:
+    """Adds ``out``: the sum of ``value`` over the rows of ``key`` up to this one, by
+    ``order``. ``order`` and ``bucket`` are as for ``previous_value``."""
+    b = "_bucket"
+    with_b = df.withColumn(b, bucket).withColumn("_value", value)
+    within = Window.partitionBy(key, b).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(key).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    sums = with_b.groupBy(key, b).agg(F.sum("_value").alias("_sum")).select(key, b, F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
+    local = with_b.withColumn("_within", F.sum("_value").over(within))
+    return local.join(sums, [key, b]).withColumn(out, F.col("_within") + F.col("_before")).drop(b, "_value", "_within", "_before")

@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 from alertlake.functions.time import utc
 from alertlake.operators.flatten import discover_columns, flatten_wide
 from alertlake.operators.identity import METADATA_COLUMNS, RECORD_PREFIX, batch_key_expr, with_identity
-from alertlake.session import fresh_path, materialize, path_exists, shared_dir
+from alertlake.session import fresh_path, materialize, observed, path_exists, shared_dir
 from alertlake.sinks.files import (
     HOUR_PARTITIONS,
+    list_documents,
     record_body,
     write_documents,
     write_partitioned_json,
@@ -78,8 +79,7 @@ class RecordStore:
         """Keys of the documents under ``root``, told from their paths."""
         if not path_exists(self.spark, root):
             return None
-        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json").load(root)
-        return files.select(F.regexp_extract("path", rf"({RECORD_PREFIX}/\d+/\d+/\d+/\d+/[^/]*)$", 1).alias("object_key"))
+        return list_documents(self.spark, root, RECORD_PREFIX).select("object_key")
 
     def keys(self, sink: str = "partitioned", doc_root: str | None = None) -> DataFrame:
         parts = []
@@ -187,11 +187,14 @@ def run_ingest(
     ndjson is compact). Rejected items go to ``quarantine`` when given.
     """
     shared_dir(spark)
-    elements = materialize(classify_elements(snaps, store.keys(sink, doc_root), run_ts, limit, order), "ingest-outcomes")
+    elements, seen = observed(
+        classify_elements(snaps, store.keys(sink, doc_root), run_ts, limit, order), saved=F.count_if(F.col("outcome") == "saved")
+    )
+    elements = materialize(elements, "ingest-outcomes")
+    saved_count = seen["saved"]
     counts = ingest_counts(snaps, elements)
     rejected = rejected_items(snaps, elements)
     saved = elements.where(F.col("outcome") == "saved")
-    saved_count = saved.count()
     records = flat_records(saved, columns)
     if quarantine:
         rejected.write.mode("append").parquet(quarantine)
@@ -207,12 +210,21 @@ def run_ingest(
     return IngestRun(elements, counts, rejected, records, saved_count)
 
 
-def run_batch_ingest(spark: SparkSession, snaps: DataFrame, root: str, run_ts: dt.datetime = RUN_TS, columns: dict[str, str] | None = None) -> DataFrame:
+@dataclass
+class BatchRun:
+    records: DataFrame
+    counts: DataFrame
+
+
+def run_batch_ingest(spark: SparkSession, snaps: DataFrame, root: str, run_ts: dt.datetime = RUN_TS, columns: dict[str, str] | None = None) -> BatchRun:
     """Batch mode: every valid alert of each good snapshot goes into one
     NDJSON file per snapshot under its download hour; the store is not
-    consulted and nothing is skipped. Returns the records written."""
+    consulted and nothing is skipped. Returns the records as written, and
+    saved, skipped, errors and total of each good snapshot."""
     elems = unnest_features(snaps.where("ok"), keep=KEEP, exact=True)
-    valid = with_identity(elems.where("valid"), run_ts).withColumn("batch_key", batch_key_expr())
+    outcome = F.when(F.col("valid"), F.lit("saved")).otherwise(F.lit("error"))
+    elems = materialize(with_identity(elems, run_ts).withColumn("outcome", outcome), "batch-elements")
+    valid = elems.where("valid").withColumn("batch_key", batch_key_expr())
     if columns is None:
         columns = discover_columns(valid)
     keys = ["batch_key", "snapshot_id", "pos", "fetched_at"] + METADATA_COLUMNS
@@ -238,7 +250,7 @@ def run_batch_ingest(spark: SparkSession, snaps: DataFrame, root: str, run_ts: d
     schema = "batch_key string, snapshot_id bigint, pos int, alert_id string, download_timestamp string, " + ", ".join(
         f"{p} string" for p in HOUR_PARTITIONS
     )
-    return spark.read.schema(schema).json(root)
+    return BatchRun(spark.read.schema(schema).json(root), ingest_counts(snaps, elems))
 
 
 # ---------------------------------------------------------------- reports
@@ -308,7 +320,7 @@ def limited_ingest_counts(spark: SparkSession, data_dir: str, limit: int = 10) -
 
 def batch_ingest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_path(spark, "bronze-batch")
-    return run_batch_ingest(spark, good_snapshots(spark, data_dir), root).select(
+    return run_batch_ingest(spark, good_snapshots(spark, data_dir), root).records.select(
         "batch_key", *RECORD_COLUMNS[1:]
     ).drop("object_key")
 
@@ -322,15 +334,20 @@ def document_export(spark: SparkSession, data_dir: str, doc_format: str = "json"
     return run.records.select("object_key", record_body(body_cols, pretty=doc_format == "json").alias("body"))
 
 
-def quarantine_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected snapshots and features with the reason for each."""
-    snaps = good_snapshots(spark, data_dir)
+def split_items(snaps: DataFrame, good_path: str, quarantine_path: str) -> None:
+    """Write the valid features of ``snaps`` to one folder, and its rejected
+    snapshots and features, each with a reason, to another. Both are appended to."""
     elems = unnest_features(snaps.where("ok"), keep=KEEP)
-    bad = elems.where(~F.col("valid")).select("snapshot_id", "pos", feature_rejection().alias("reason"), "raw")
-    bad_snaps = snaps.where(~F.col("ok")).select(
-        "snapshot_id", F.lit(None).cast("int").alias("pos"), snapshot_rejection(snaps).alias("reason"), F.col("body").alias("raw")
-    )
-    return bad_snaps.unionByName(bad)
+    elems = materialize(elems.select("snapshot_id", "pos", "raw", feature_rejection().alias("reason")), "split-elements")
+    elems.where("reason is null").drop("reason").write.mode("append").parquet(good_path)
+    rejected_items(snaps, elems.withColumn("outcome", F.when(F.col("reason").isNotNull(), F.lit("error")))).write.mode("append").parquet(quarantine_path)
+
+
+def quarantine_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected snapshots and features with the reason for each, as the quarantine holds them."""
+    root = fresh_path(spark, "split-items")
+    split_items(good_snapshots(spark, data_dir), root + "-good", root + "-quarantine")
+    return spark.read.parquet(root + "-quarantine")
 
 
 def first_new_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 UTC = "UTC"
 
@@ -61,3 +62,23 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = fresh_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+class Counts:
+    """Numbers taken from rows while a job read them; see ``observed``."""
+
+    def __init__(self, seen: Observation) -> None:
+        self._seen = seen
+
+    def __getitem__(self, name: str) -> int:
+        try:
+            return self._seen.get[name] or 0
+        except Py4JJavaError:  # Spark found the result empty before it read any row
+            return 0
+
+
+def observed(df: DataFrame, **counts: Column) -> tuple[DataFrame, Counts]:
+    """``df`` and its ``counts``, sums or counts over all rows. They are there after the
+    first job that reads ``df`` whole, so that counting takes no pass of its own."""
+    seen = Observation()
+    return df.observe(seen, *(c.alias(name) for name, c in counts.items())), Counts(seen)

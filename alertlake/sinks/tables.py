@@ -23,8 +23,11 @@ def create_namespace(spark: SparkSession, namespace: str, location: str | None =
 
 
 def create_partitioned(df: DataFrame, table: str, partition: str, fmt: str = "parquet") -> None:
-    df.write.format(fmt).partitionBy(partition).saveAsTable(table)
+    """A new table from ``df``. Rows are gathered by partition before the write, so
+    that no task makes a file for every partition; a hot one is split."""
+    df.hint("rebalance", partition).write.format(fmt).partitionBy(partition).saveAsTable(table)
 
 
 def append(df: DataFrame, table: str, partition: str, fmt: str = "parquet") -> None:
-    df.write.format(fmt).mode("append").partitionBy(partition).saveAsTable(table)
+    """Add rows to a table, gathered by partition like those of a new one."""
+    df.hint("rebalance", partition).write.format(fmt).mode("append").partitionBy(partition).saveAsTable(table)
