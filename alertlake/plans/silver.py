@@ -41,6 +41,7 @@ from alertlake.sources.tables import LOCATION_COLUMNS, LOCATIONS, read_table
 
 AS_OF = dt.datetime(2025, 4, 15, 12, 0, 0)
 SEVERE = ("Severe", "Extreme")
+LOOK_BACK_HOURS = 6
 POINT = ["latitude", "longitude"]
 
 
@@ -81,10 +82,24 @@ def chosen_snapshots(snaps: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def latest_snapshots(snaps: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Each feed's last ok snapshot fetched at or before ``as_of``."""
-    meta = snaps.where(F.col("ok") & (F.col("fetched_at") <= utc(as_of)))
-    last = meta.groupBy("feed").agg(F.max(F.struct("fetched_at", "snapshot_id")).alias("m"))
-    return chosen_snapshots(snaps, last.select(F.col("m.snapshot_id").alias("snapshot_id")))
+    """Each feed's last ok snapshot fetched at or before ``as_of``.
+
+    Only a body tells whether a snapshot is ok, and few are not. So those of each
+    feed's last hours are parsed, and earlier ones only for feeds without an
+    ok one among them."""
+    left = snaps.where((F.col("http_status") == 200) & (F.col("fetched_at") <= utc(as_of))).select("feed", "snapshot_id", "fetched_at")
+    found, hours = None, LOOK_BACK_HOURS
+    while True:
+        since = left.groupBy("feed").agg((F.max("fetched_at") - F.make_dt_interval(hours=F.lit(hours))).alias("since"))
+        dated = left.join(since, "feed")
+        recent = chosen_snapshots(snaps, dated.where("fetched_at >= since"))
+        last = recent.where("ok").groupBy("feed").agg(F.max(F.struct("fetched_at", "snapshot_id")).alias("m"))
+        chosen = recent.join(last.select(F.col("m.snapshot_id").alias("snapshot_id")), "snapshot_id", "left_semi")
+        found = chosen if found is None else found.unionByName(chosen)
+        left = dated.where("fetched_at < since").drop("since").join(last, "feed", "left_anti")
+        if left.isEmpty():
+            return found
+        hours *= 10
 
 
 def active_alerts(snaps: DataFrame, as_of: dt.datetime) -> DataFrame:

@@ -49,6 +49,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
 
 
+def rename(spark: SparkSession, old: str, new: str) -> None:
+    """Move a folder within one storage."""
+    old, new = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path) for path in (old, new))
+    if not old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(old, new):
+        raise OSError(f"cannot move {old} to {new}")
+
+
 def fresh_name(prefix: str) -> str:
     """A unique identifier usable as a table or namespace name."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
+from alertlake.session import path_exists, rename
+
 #: What opening a file costs, in bytes that could be read meanwhile, and the size of a task.
 OPEN_BYTES, TASK_BYTES = 1 << 20, 1 << 28
 DOCUMENTS_AT_ONCE = 200
@@ -38,6 +41,16 @@ def write_parquet_append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def write_run(df: DataFrame, path: str, run: str) -> None:
+    """Rows of one run as the folder ``run=<run>`` under ``path``, which appears whole or
+    not at all. A run that is there stays as it is, so running it again adds nothing."""
+    spark, target = df.sparkSession, f"{path}/run={run}"
+    if not path_exists(spark, target):
+        staged = f"{path}/_{run}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(staged)
+        rename(spark, staged, target)
+
+
 def _storage(root: str) -> tuple[fs.FileSystem, str]:
     """The file system of ``root`` and the path there."""
     storage, base = fs.FileSystem.from_uri(root) if ":" in root else (fs.LocalFileSystem(), root)
