@@ -19,6 +19,7 @@ store cannot change what the anti join already decided.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,13 +68,15 @@ class RecordStore:
         self.root = root
         self.listing = listing
 
-    def written(self) -> DataFrame | None:
+    def written(self, days: list[str] | None = None) -> DataFrame | None:
+        """Records under ``root``; with ``days`` (like ``20250301``), only folders of those are read."""
         if not path_exists(self.spark, self.root):
             return None
         schema = "object_key string, snapshot_id bigint, pos int, alert_id string, download_timestamp string, " + ", ".join(
             f"{p} string" for p in HOUR_PARTITIONS
         )
-        return self.spark.read.schema(schema).json(self.root)
+        records = self.spark.read.schema(schema).json(self.root)
+        return records if days is None else records.where(F.concat(*HOUR_PARTITIONS[:3]).isin(days))
 
     def documents(self, root: str) -> DataFrame | None:
         """Keys of the documents under ``root``, told from their paths."""
@@ -81,11 +84,12 @@ class RecordStore:
             return None
         return list_documents(self.spark, root, RECORD_PREFIX).select("object_key")
 
-    def keys(self, sink: str = "partitioned", doc_root: str | None = None) -> DataFrame:
+    def keys(self, days: list[str], sink: str = "partitioned", doc_root: str | None = None) -> DataFrame:
+        """Keys that the store holds, those of ``days`` at least."""
         parts = []
         if self.listing is not None:
             parts.append(self.listing.select("object_key"))
-        w = self.documents(doc_root or self.root) if sink == "documents" else self.written()
+        w = self.documents(doc_root or self.root) if sink == "documents" else self.written(days)
         if w is not None:
             parts.append(w.select("object_key"))
         if not parts:
@@ -120,16 +124,20 @@ class IngestRun:
     saved_count: int
 
 
-def classify_elements(snaps: DataFrame, stored_keys: DataFrame, run_ts: dt.datetime, limit: int | None, order: tuple[str, ...]) -> DataFrame:
+def classify_elements(
+    snaps: DataFrame, stored_keys: Callable[[list[str]], DataFrame], run_ts: dt.datetime, limit: int | None, order: tuple[str, ...]
+) -> DataFrame:
     """Every element of good snapshots with its outcome: saved, skipped, error.
 
     Bodies are parsed and identities computed once: the unnested elements
     are stored in the shared folder before the first-write marking reads
-    them twice (aggregate and join)."""
+    them twice (aggregate and join). ``stored_keys`` is asked for the days that
+    the elements' keys begin with, a list that grows with time and not with alerts."""
     elems = unnest_features(snaps.where("ok"), limit=limit, keep=KEEP, exact=True)
     elems = materialize(with_identity(elems, run_ts), "ingest-elements")
     valid = elems.where("valid")
-    marked = mark_first_writes(valid, stored_keys, order)
+    days = sorted(r[0] for r in valid.select(F.concat(*HOUR_PARTITIONS[:3])).distinct().collect())
+    marked = mark_first_writes(valid, stored_keys(days), order)
     marked = marked.withColumn("outcome", F.when(F.col("saved"), F.lit("saved")).otherwise(F.lit("skipped")))
     invalid = elems.where(~F.col("valid")).withColumn("reason", feature_rejection()).withColumn("outcome", F.lit("error"))
     return marked.unionByName(invalid, allowMissingColumns=True)
@@ -188,7 +196,7 @@ def run_ingest(
     """
     shared_dir(spark)
     elements, seen = observed(
-        classify_elements(snaps, store.keys(sink, doc_root), run_ts, limit, order), saved=F.count_if(F.col("outcome") == "saved")
+        classify_elements(snaps, lambda days: store.keys(days, sink, doc_root), run_ts, limit, order), saved=F.count_if(F.col("outcome") == "saved")
     )
     elements = materialize(elements, "ingest-outcomes")
     saved_count = seen["saved"]

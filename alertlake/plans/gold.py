@@ -9,10 +9,9 @@ high-water mark (the latest ``event_date`` it holds):
 * ``overlap``  - dated on or before the mark, or undated: inserted only when
                  the target lacks their ``record_id`` (a left anti join).
 
-New and late rows are staged together in the shared folder and committed in
-one append, so a run is one commit and the counts come from the staged rows,
-not from re-reading a table that the write has just changed. The id scan of
-the target is restricted to the dates the overlap rows carry (partition
+The source is read and hashed once, into the shared folder. New and late rows
+are then committed in one append, and counted while they are written. The id scan
+of the target is restricted to the dates the overlap rows carry (partition
 pruning); the id covers the date, so no match is lost by it.
 """
 
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 
 from alertlake.functions.hashing import null_safe_fingerprint, row_fingerprint
 from alertlake.functions.time import utc
-from alertlake.session import fresh_name, fresh_path, pin_utc
+from alertlake.session import fresh_name, fresh_path, materialize, observed, pin_utc
 from alertlake.sinks.tables import append, create_namespace, create_partitioned, quote
 from alertlake.sources.tables import read_table
 
@@ -126,13 +125,6 @@ class GoldTable:
             return None
         return self.read().agg(F.max(PARTITION)).first()[0]
 
-    def _stage(self, df: DataFrame) -> DataFrame:
-        """Write the rows to insert to the shared folder and read them back:
-        the insert set is fixed before the target changes."""
-        path = fresh_path(self.spark, "gold-stage")
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
-
     def late_arrivals(self, overlap: DataFrame) -> DataFrame:
         """Overlap rows whose record_id the target lacks; repeats kept.
 
@@ -159,10 +151,11 @@ class GoldTable:
             source = source.dropDuplicates([ID])
         if not self.exists():
             create_namespace(self.spark, self.namespace, self.location)
-            staged = self._stage(source)
-            n = staged.count()
-            create_partitioned(staged, quote(self.name), PARTITION, self.fmt)
-            return LoadCounts(n, n, 0)
+            rows, seen = observed(source, n=F.count("*"))
+            create_partitioned(rows, quote(self.name), PARTITION, self.fmt)
+            return LoadCounts(seen["n"], seen["n"], 0)
+        rows, source_seen = observed(source, n=F.count("*"))
+        source = materialize(rows, "gold-source")
         mark = self.high_water_mark()
         routed = source.withColumn(ROUTE, route(mark))
         new = routed.where(F.col(ROUTE) == "new")
@@ -171,13 +164,12 @@ class GoldTable:
             insert = new
         else:
             insert = new.unionByName(self.late_arrivals(overlap))
-        staged = self._stage(insert)
-        by_route = {r[ROUTE]: r["n"] for r in staged.groupBy(ROUTE).agg(F.count(F.lit(1)).alias("n")).collect()}
-        appended, merged = by_route.get("new", 0), by_route.get("overlap", 0)
-        if appended + merged:
-            table_cols = [c for c in self.read().columns]
-            append(staged.select(*table_cols), quote(self.name), PARTITION, self.fmt)
-        return LoadCounts(source.count(), appended, merged)
+        is_new = F.col(ROUTE) == "new"
+        insert, seen = observed(insert, appended=F.count_if(is_new), merged=F.count_if(~is_new))
+        append(insert.select(*self.read().columns), quote(self.name), PARTITION, self.fmt)
+        # a stream's batches have a session of their own, whose writes this one does not notice
+        self.spark.catalog.refreshTable(quote(self.name))
+        return LoadCounts(source_seen["n"], seen["appended"], seen["merged"])
 
 
 # ---------------------------------------------------------------- queries

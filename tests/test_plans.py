@@ -52,3 +52,16 @@ def test_poll_reports_scan_only_needed_columns(spark, tiny):
 def test_only_chosen_snapshots_are_parsed(spark, tiny):
     read = silver.active_alerts(silver._inputs(spark, tiny)[1], silver.AS_OF).inputFiles()
     assert read and all("chosen-snapshots" in path for path in read)
+
+
+def test_a_run_reads_only_its_own_days_of_the_store(spark, tiny):
+    from alertlake.plans import bronze
+    from alertlake.session import fresh_path
+
+    store = bronze.RecordStore(spark, fresh_path(spark, "store"))
+    run = bronze.run_ingest(spark, bronze.good_snapshots(spark, tiny), store)
+    day = run.records.selectExpr("concat(alert_year, alert_month, alert_day)").first()[0]
+    plan = _plan(store.keys([day]))
+    assert "PartitionFilters: [(concat(alert_year" in plan
+    held = store.keys([day]).collect()
+    assert 0 < len(held) < run.saved_count and all(r.object_key.replace("/", "").startswith("weather-alerts" + day) for r in held)
