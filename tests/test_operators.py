@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from alertlake.operators.components import connected_components
 from alertlake.operators.sequence import previous_value
-from alertlake.operators.spatial import match_points, polygons_contain
+from alertlake.operators.spatial import CELLS_ACROSS, area_cells, match_points, polygons_contain
 
 
 def _brute_ring(ring, x, y):
@@ -111,3 +111,17 @@ def test_a_long_chain_of_shuffled_ids_becomes_one_component(spark):
     nodes = spark.createDataFrame([(i,) for i in [*ids, 9000]], "node long")
     got = {r["node"]: r["component"] for r in connected_components(spark, nodes, edges).collect()}
     assert got == {**dict.fromkeys(ids, 0), 9000: 9000}
+
+
+def test_areas_of_any_size_take_few_cells_and_match_once(spark):
+    rng, areas = random.Random(9), [(0, [[[[-180.0, -90.0], [180.0, -90.0], [180.0, 90.0], [-180.0, 90.0], [-180.0, -90.0]]]])]
+    for i in range(1, 60):
+        x, y, side = rng.uniform(-170, 150), rng.uniform(-80, 70), rng.choice([0.01, 0.7, 3, 20, 90])
+        areas.append((i, [[[[x, y], [x + side, y], [x, y + side], [x, y]]], [[[x - 9, y], [x - 8, y], [x - 8, y + 1], [x - 9, y]]]]))
+    points = [(i, rng.uniform(-180, 180), rng.uniform(-90, 90)) for i in range(300)]
+    points += [(300 + i, polys[0][0][0][0] + 0.001, polys[0][0][0][1] + 0.001) for i, polys in areas]
+    table = spark.createDataFrame(areas, "area int, polygons array<array<array<array<double>>>>")
+    cells = table.select(F.size(area_cells(F.col("polygons"), 0.5)).alias("n"), "area").collect()
+    assert max(r.n for r in cells) <= 2 * (CELLS_ACROSS + 1) ** 2 and [r.n for r in cells if r.area == 0][0] <= 16
+    got = match_points(spark.createDataFrame(points, "pid int, longitude double, latitude double"), table, ["pid"], ["area"]).collect()
+    assert sorted((r.pid, r.area) for r in got) == sorted((i, a) for i, x, y in points for a, polys in areas if _brute_polys(polys, x, y))
