@@ -179,6 +179,12 @@ def append_to_poll_log(spark: SparkSession, df: DataFrame, poll_log: str) -> Dat
     return spark.read.parquet(poll_log)
 
 
+def preview(stored: DataFrame, rows: int = 20) -> DataFrame:
+    """The newest ``rows`` of a poll log, by time and then location. It reads what was
+    stored, so a preview never looks anything up again."""
+    return stored.orderBy(F.desc_nulls_last("queried_at"), "location_id").limit(rows)
+
+
 # ---------------------------------------------------------------- lookups
 
 HTTP_ERROR = "http_error"
@@ -302,7 +308,7 @@ def read_locations_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataF
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    df = df.cache()
+    df = materialize(df, "locations-csv")
     good = df.where(F.col(LOCATIONS_CSV_REJECT).isNull()).drop(LOCATIONS_CSV_REJECT)
     bad = df.where(F.col(LOCATIONS_CSV_REJECT).isNotNull()).select(LOCATIONS_CSV_REJECT)
     return good, bad
@@ -397,7 +403,7 @@ def location_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct alerts whose area, in any occurrence, ever covered each
-    location. Geometry occurrences are deduplicated per alert first."""
+    location that has coordinates. Geometry occurrences are deduplicated per alert first."""
     locs, snaps = _inputs(spark, data_dir)
     feats = alert_features(snaps)
     areas = feats.where(F.col("polygons").isNotNull()).select("alert_id", "polygons").dropDuplicates(["alert_id", "polygons"])

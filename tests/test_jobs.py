@@ -112,6 +112,12 @@ def test_enrich_keeps_every_location_row(spark, small):
     assert out.where(F.col("alerts").isNull()).count() == 0
 
 
+def test_preview_shows_stored_rows(spark, small):
+    stored = silver.enrich(spark, small)
+    shown, rows = silver.preview(stored, 5).collect(), sorted(stored.collect(), key=lambda r: r.location_id)
+    assert [r.location_id for r in shown] == [r.location_id for r in rows[:5]] and all(r in rows for r in shown)
+
+
 def test_live_lookup_keeps_failures_as_text(spark, small):
     def fetch(lat, lon):
         if lat > 40:
