@@ -11,9 +11,12 @@
    sets. A group returns the links of a spanning forest and never its pairs.
 4. Connected components join the links of all groups.
 
-Groups above a fixed number of rows are cut into blocks, and every pair of
-blocks is a task of its own, so a group of any size is compared whole in
-bounded memory.
+A group that is too large for one task is cut into blocks. First each block is
+compared in itself and with the group's smallest member, which joins most near
+copies. Only texts outside the group's largest component are then sent to its
+other blocks, where texts that are joined already are not compared again. So a
+group of near copies costs in proportion to its size, and every pair that could
+add a link is still looked at.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertlake.llm.text import LOWER, runs, text_slices, word_hashes, words
@@ -38,7 +41,9 @@ SKETCH = 128
 LISTED = 16
 #: The estimate may lie this far below the threshold: five standard deviations at 0.8.
 MARGIN = 0.18
+#: Most rows of a block, and most shingles of all its rows.
 BLOCK_ROWS = 500
+BLOCK_SHINGLES = 4_000_000
 
 
 def shingle_sets(batch: pa.RecordBatch, width: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -108,16 +113,17 @@ def estimates(sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
 EMPTY = np.uint64(1 << 63)
 
 
-def spanning_links(ids: np.ndarray, sets: list[np.ndarray], block: np.ndarray, across: bool, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """``(id, root)`` links joining all sets with a similarity of ``percent`` or
-    more, directly or over others. With ``across``, only pairs of different
-    blocks are compared."""
-    n, size = len(ids), np.array([len(s) for s in sets])
+def spanning_links(parts: np.ndarray, sets: list[np.ndarray], block: np.ndarray, across: bool, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(part, root)`` links joining the parts of all sets with a similarity of
+    ``percent`` or more, directly or over others. Sets of one part are joined
+    from the start. With ``across``, only pairs of different blocks are compared."""
+    n, size = len(parts), np.array([len(s) for s in sets])
     sketch = EMPTY + np.arange(n * SKETCH, dtype=np.uint64).reshape(n, SKETCH)
     for row, values in zip(sketch, sets):
         low = values[:SKETCH] >> np.uint64(1)
         row[: len(low)] = low
-    root = np.arange(n)
+    names, first, part = np.unique(parts, return_index=True, return_inverse=True)
+    root = first[part]
     for i in range(n - 1):
         j = np.arange(i + 1, n)
         fit = (root[j] != root[i]) & (100 * np.minimum(size[i], size[j]) >= percent * np.maximum(size[i], size[j]))
@@ -133,21 +139,68 @@ def spanning_links(ids: np.ndarray, sets: list[np.ndarray], block: np.ndarray, a
             if 100 * shared >= percent * (size[i] + size[other] - shared):
                 low, high = sorted((root[i], root[other]))
                 root[root == high] = low
-    linked = root != np.arange(n)
-    return ids[linked], ids[root[linked]]
+    linked = root[first] != first
+    return names[linked], parts[root[first[linked]]]
 
 
 def _links(percent: int):
     def links(key: tuple, rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
         sets = [np.frombuffer(s, np.uint64) for s in rows.column("shingles").to_pylist()]
-        ids, block = rows.column("doc_id").to_numpy(), rows.column("block").to_numpy()
-        src, dst = spanning_links(ids, sets, block, key[1].as_py() != key[2].as_py(), percent)
+        parts, block = rows.column("part").to_numpy(), rows.column("block").to_numpy()
+        src, dst = spanning_links(parts, sets, block, key[1].as_py() != key[2].as_py(), percent)
         return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
 
     return links
 
 
+def _blocks(room: Column) -> Column:
+    return F.ceil(room / BLOCK_SHINGLES).cast("int")
+
+
+def _linked(cells: DataFrame, percent: int) -> DataFrame:
+    return cells.groupBy("head", "low", "high").applyInArrow(_links(percent), "src long, dst long")
+
+
+def links_within_blocks(sets: DataFrame, percent: int) -> DataFrame:
+    """``(src, dst)`` links found inside the blocks of each group, whose smallest member is in all of them.
+
+    ``sets`` has ``doc_id``, ``shingles`` and ``groups``, the ``head`` and number of ``blocks`` of each group."""
+    every = F.sequence(F.lit(0), F.col("g.blocks") - 1)
+    own = F.array(F.pmod(F.xxhash64("doc_id"), F.col("g.blocks")).cast("int"))
+    cells = (
+        sets.select("doc_id", "shingles", F.explode("groups").alias("g"))
+        .select("shingles", F.col("doc_id").alias("part"), "g.head", F.explode(F.when(F.col("doc_id") == F.col("g.head"), every).otherwise(own)).alias("block"))
+    )
+    return _linked(cells.withColumns({"low": F.col("block"), "high": F.col("block")}), percent)
+
+
+def links_across_blocks(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """``(src, dst)`` links between components that meet in one group of several blocks.
+
+    ``members`` has ``head``, ``doc_id``, its ``component`` so far and the ``room`` that it takes. Texts of the
+    group's largest component fill blocks that are compared with the blocks of all other texts only."""
+    sizes = members.groupBy("head", "component").agg(F.sum("room").alias("room"))
+    largest = sizes.groupBy("head").agg(F.max(F.struct("room", "component")).alias("most"), F.sum("room").alias("room"))
+    cut = largest.where("room > most.room").select(
+        "head", F.col("most.component").alias("largest"), _blocks(F.col("most.room")).alias("joined"), _blocks(F.col("room") - F.col("most.room")).alias("apart")
+    )
+    inside, place = F.col("component") == F.col("largest"), F.xxhash64("doc_id")
+    block = F.when(inside, F.col("apart") + F.pmod(place, F.col("joined"))).otherwise(F.pmod(place, F.col("apart"))).cast("int")
+    reach = F.when(inside, F.col("apart")).otherwise(F.col("apart") + F.col("joined"))
+    places = (
+        members.join(cut, "head").select("doc_id", F.struct("head", F.col("component").alias("part"), block.alias("block"), reach.alias("reach")).alias("g"))
+        .groupBy("doc_id").agg(F.collect_list("g").alias("places"))
+    )
+    cells = (
+        sets.where(F.exists("groups", lambda g: g["blocks"] > 1)).select("doc_id", "shingles").join(places, "doc_id")
+        .select("shingles", F.explode("places").alias("g")).select("shingles", "g.*")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("reach") - 1)))
+        .select("shingles", "head", "part", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    )
+    return _linked(cells, percent)
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for each row of ``docs``.
 
@@ -164,25 +217,25 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
     some = found.where("n_shingles > 0 and doc_id is not null")
     classes = some.groupBy("set_id").agg(F.min("doc_id").alias("first"))
-    firsts = some.join(classes, "set_id").where("doc_id = first").select("doc_id", F.explode("keys").alias("key")).distinct()
+    room = (F.col("n_shingles") + BLOCK_SHINGLES // BLOCK_ROWS).alias("room")
+    firsts = some.join(classes, "set_id").where("doc_id = first").select("doc_id", room, F.explode("keys").alias("key")).distinct()
 
     lists = firsts.groupBy("key").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1")
-    members = materialize(firsts.join(lists, "key").select("head", "doc_id").distinct(), "groups")
-    blocks = members.groupBy("head").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    wanted = members.join(blocks, "head").groupBy("doc_id").agg(F.collect_list(F.struct("head", "blocks")).alias("groups"))
-
-    own = F.pmod(F.xxhash64("doc_id"), F.col("g.blocks")).cast("int")
-    cells = (
+    members = materialize(firsts.join(lists, "key").select("head", "doc_id", "room").distinct(), "groups")
+    groups = members.groupBy("head").agg(_blocks(F.sum("room")).alias("blocks"))
+    wanted = members.join(groups, "head").groupBy("doc_id").agg(F.collect_list(F.struct("head", "blocks")).alias("groups"))
+    sets = materialize(
         texts.hint("merge").join(wanted, "doc_id")
-        .mapInArrow(_full_sets(width), "doc_id long, groups array<struct<head:long,blocks:int>>, shingles binary")
-        .select("doc_id", "shingles", F.explode("groups").alias("g"))
-        .select("doc_id", "shingles", "g.head", own.alias("block"), F.explode(F.sequence(F.lit(0), F.col("g.blocks") - 1)).alias("other"))
-        .select("doc_id", "shingles", "head", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .mapInArrow(_full_sets(width), "doc_id long, groups array<struct<head:long,blocks:int>>, shingles binary"), "sets"
     )
-    edges = cells.groupBy("head", "low", "high").applyInArrow(_links(percent), "src long, dst long")
-    parts = connected_components(spark, classes.select(F.col("first").alias("node")), edges)
+
+    nodes = classes.select(F.col("first").alias("node"))
+    joined = materialize(connected_components(spark, nodes, links_within_blocks(sets, percent)), "joined")
+    crowded = members.join(groups.where("blocks > 1").select("head"), "head").join(joined.withColumnRenamed("node", "doc_id"), "doc_id")
+    known = joined.select(F.col("node").alias("src"), F.col("component").alias("dst"))
+    parts = connected_components(spark, nodes, known.unionByName(links_across_blocks(sets, crowded, percent)))
     reached = classes.join(parts, classes["first"] == parts["node"]).select("set_id", "component")
-    component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
+    component = F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.col("component")).otherwise(F.col("doc_id"))
     return found.join(reached, "set_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(False)).alias("kept")
     )
