@@ -56,6 +56,25 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch):
     assert near_duplicates.near_duplicates(docs.where("false")).count() == 0
 
 
+def test_a_missing_id_joins_no_group(spark):
+    text = "a text that is long enough for some shingles"
+    docs = spark.createDataFrame([(5, text), (None, text), (5, text), (7, text.upper())], "doc_id long, text string")
+    got = near_duplicates.near_duplicates(docs).select("doc_id", "component_id", "kept").collect()
+    assert sorted(got, key=str) == [(5, 5, True), (5, 5, True), (7, 5, False), (None, None, False)]
+
+
+def test_a_large_group_sends_only_texts_apart_to_other_blocks(spark, monkeypatch):
+    """Made-up group: 40 joined texts and 2 apart, in blocks of 10. Joined texts meet the one block of the others."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 10)
+    seen = []
+    monkeypatch.setattr(near_duplicates, "_linked", lambda cells, percent: seen.append(cells) or cells)
+    sets = spark.range(42).selectExpr("id as doc_id", "X'00' as shingles", "array(named_struct('head', 0L, 'blocks', 5)) as groups")
+    members = spark.range(42).selectExpr("0L as head", "id as doc_id", "1L as room", "if(id < 40, 0L, id) as component")
+    near_duplicates.links_across_blocks(sets, members, 80)
+    copies = {r.part: r["count"] for r in seen[0].groupBy("part").count().collect()}
+    assert copies == {0: 40, 40: 5, 41: 5}
+
+
 def test_near_vectors_match_all_pairs(spark, monkeypatch):
     rng = np.random.default_rng(5)
     rows = [None, [], [0.0] * 16, [float("nan")] + [1.0] * 15, [None] + [1.0] * 15, [1.0] * 8, [2.0] * 8]
@@ -72,6 +91,14 @@ def test_near_vectors_match_all_pairs(spark, monkeypatch):
         got = {r.vec_id: r for r in vectors.near_vectors(table).collect()}
         assert {i: r.component_id for i, r in got.items()} == want
         assert {i: r.n_links for i, r in got.items()} == links
+    assert vectors.near_vectors(table.where("false")).count() == 0
+
+
+def test_rows_that_repeat_an_id_are_one_vector(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [5.0, 5.0]), (2, [1.0, 0.1]), (3, [1.0, 1.0]), (None, [1.0, 0.0]), (4, None)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = sorted(vectors.near_vectors(table).collect(), key=str)
+    assert got == sorted([(1, 1, 1, True)] * 3 + [(2, 1, 1, False), (3, 0, 3, True), (None, 0, None, False), (4, 0, 4, True)], key=str)
 
 
 def test_repeated_passages_go_and_first_ones_stay(spark):
