@@ -2,6 +2,9 @@
 
 import json
 
+import pyarrow as pa
+
+from alertlake.functions import json_text
 from alertlake.functions.json_text import element_texts
 from alertlake.operators.flatten import discover_columns, field_catalog, flatten_dynamic, flatten_wide
 
@@ -46,3 +49,20 @@ def test_element_texts_are_verbatim(spark):
     df = spark.createDataFrame(list(enumerate(bodies)), "i int, body string")
     got = [r[1] for r in df.select("i", element_texts("body")).orderBy("i").collect()]
     assert got == [['{"a": 1.50}', "7", '"é"'], [], ["2e3"], None, None, None, None, None, None]
+
+
+def test_few_texts_are_held_as_python_objects_at_once():
+    held = []
+
+    class Texts:
+        """Stands for an Arrow array and notes how many texts are taken from it at once."""
+
+        def __len__(self):
+            return 7
+
+        def slice(self, at, n):
+            held.append(len(range(at, min(at + n, 7))))
+            return pa.array([str(i) for i in range(at, min(at + n, 7))])
+
+    got = json_text._converted(Texts(), lambda x: [x], pa.list_(pa.string()), 3)
+    assert got.to_pylist() == [[str(i)] for i in range(7)] and held == [3, 3, 1]
