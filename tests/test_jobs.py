@@ -2,6 +2,7 @@
 versions computed here, exact round trips and their own invariants."""
 
 import datetime as dt
+import json
 import os
 import re
 
@@ -9,11 +10,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from alertlake.functions.text import NO_ALERTS
 from alertlake.plans import bronze, gold, polls, reports, silver
 from alertlake.plans.bronze import RecordStore, good_snapshots, run_ingest
 from alertlake.session import fresh_path
-from alertlake.sources.feed import prop_text
-from alertlake.sources.tables import read_table
+from alertlake.sources.feed import classify_snapshots, prop_text
+from alertlake.sources.tables import FEED_SNAPSHOTS, LOCATIONS, read_table
 from tests.test_operators import _brute_components, _brute_polys
 
 
@@ -289,3 +291,20 @@ def test_feed_latency_matches_brute_force(spark, data_root, tables):
     timed = got[got["n_timed"] > 0]
     assert ((timed["min_lag_s"] <= timed["p50_lag_s"]) & (timed["p50_lag_s"] <= timed["p95_lag_s"])
             & (timed["p95_lag_s"] <= timed["max_lag_s"])).all()
+
+
+def test_points_meet_areas_once_for_all_days(spark, monkeypatch):
+    # one alert, made up for the test, that is served on three days and in force on two
+    props = {"id": "a", "headline": "Flood", "sent": "2025-03-01T00:00:00Z", "effective": "2025-03-01T00:00:00Z", "expires": "2025-03-03T00:00:00Z"}
+    square = {"type": "Polygon", "coordinates": [[[0, 0], [0, 2], [2, 2], [2, 0], [0, 0]]]}
+    body = json.dumps({"features": [{"properties": props, "geometry": square}]})
+    times = [dt.datetime(2025, 3, day, 6, tzinfo=dt.timezone.utc) for day in (1, 2, 3)]
+    snaps = classify_snapshots(spark.createDataFrame([(i, "f", "p", t, t, 200, body) for i, t in enumerate(times)], FEED_SNAPSHOTS))
+    places = [(1, 1.0, 1.0), (2, 1.0, 1.0), (3, 5.0, 5.0), (4, None, None)]
+    locations = spark.createDataFrame([(i, "c", "s", "0", y, x, 1) for i, y, x in places], LOCATIONS)
+    met, match = [], silver.match_points
+    monkeypatch.setattr(silver, "match_points", lambda points, *rest, **named: met.append(points.dropna().count()) or match(points, *rest, **named))
+    rows = silver.enrich_days(locations, snaps, times[0].date(), times[2].date(), 12).collect()
+    assert met == [2]
+    under = {(r.location_id, r.queried_at.day) for r in rows if r.alerts != NO_ALERTS}
+    assert len(rows) == 12 and under == {(1, 1), (1, 2), (2, 1), (2, 2)}
