@@ -60,3 +60,12 @@ def test_texts_in_languages_without_labels_are_unknown(spark, labelled):
     assert rows.where(known("text")).count() == 0
     nothing = languages.known_language(languages.learn_languages(labelled.where("false")))
     assert labelled.where(nothing("text")).count() == 0
+
+
+def test_texts_outside_the_start_teach_too(spark, labelled):
+    model = languages.learn_languages(labelled)
+    later = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) > 500_000  # the start takes texts with the lowest of these
+    # made up for the test: another invented insult in toxic texts that the start doesn't hold
+    changed = labelled.withColumn("text", F.when(later & (F.col("toxic") == 1), F.concat("text", F.lit(" vrumpel"))).otherwise(F.col("text")))
+    one, other = (toxicity.learn_toxicity(docs.select("doc_id", "text"), labelled.select("doc_id", "toxic"), model, per_class=20) for docs in (labelled, changed))
+    assert (one.embedding != other.embedding).any()
