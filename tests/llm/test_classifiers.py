@@ -69,3 +69,10 @@ def test_texts_outside_the_start_teach_too(spark, labelled):
     changed = labelled.withColumn("text", F.when(later & (F.col("toxic") == 1), F.concat("text", F.lit(" vrumpel"))).otherwise(F.col("text")))
     one, other = (toxicity.learn_toxicity(docs.select("doc_id", "text"), labelled.select("doc_id", "toxic"), model, per_class=20) for docs in (labelled, changed))
     assert (one.embedding != other.embedding).any()
+
+
+def test_labels_are_never_broadcast(spark, labelled):
+    texts = toxicity.labelled_texts(labelled.select("doc_id", "text"), labelled.select("doc_id", "toxic"))
+    assert texts.count() == labelled.count()
+    plan = texts._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
