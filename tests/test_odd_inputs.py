@@ -7,7 +7,8 @@ import time
 from pyspark.sql import functions as F
 
 from alertlake.functions.time import strict_instant, utc
-from alertlake.plans import bronze, feed, silver
+from alertlake.plans import bronze, feed, reports, silver
+from alertlake.sources.feed import is_array, is_object, vkind
 from alertlake.sources.tables import FEED_SNAPSHOTS, LOCATIONS, STORED_OBJECTS
 
 
@@ -82,3 +83,21 @@ def test_moments_are_utc_whatever_the_machine_zone(spark, monkeypatch):
 def test_an_instant_ends_with_its_zone(spark):
     rows = spark.createDataFrame([("2025-04-15T00:00:00Z",), ("2025-04-15T00:00:00Z\n",)], "t string")
     assert [r[0] is None for r in rows.select(strict_instant(F.col("t"))).collect()] == [False, True]
+
+
+def test_shallow_kinds_agree_with_the_schema(spark):
+    texts = ["{}", '{"a": {"b": 1}}', "[]", '[1, {"a": 2}, [3], null]', '"x"', "1", "1.5", "1e300", "true", "null", None]
+    values = spark.createDataFrame([(x,) for x in texts], "text string").select(F.try_parse_json("text").alias("v"))
+    rows = values.select(vkind(F.col("v")), is_object(F.col("v")), is_array(F.col("v"))).collect()
+    assert [r[0] for r in rows] == ["object"] * 2 + ["array"] * 2 + ["string"] + ["number"] * 3 + ["boolean", "null", None]
+    assert all((r[1], r[2]) == (r[0] == "object", r[0] == "array") for r in rows)
+
+
+def test_reports_parse_each_snapshot_once(spark, tmp_path):
+    alert = '{"properties": {"id": "a", "zones": ["Z1", 5, "Z2"], "sent": "2025-03-02T00:00:00Z", "headline": "%s"}}'
+    bodies = ['{"features": [%s]}' % alert % text for text in ("first", "second", "first", "third")]
+    folder = _snapshots(spark, tmp_path, bodies)
+    changed = reports.changed_alert_versions(spark, folder)
+    # what they return is told from stored rows, never from the feed again
+    assert not [f for f in changed.inputFiles() if "feed_snapshots" in f]
+    assert [(r.alert_id, r.n_versions) for r in changed.collect()] == [("a", 3)]
