@@ -97,8 +97,11 @@ def test_reports_parse_each_snapshot_once(spark, tmp_path):
     alert = '{"properties": {"id": "a", "zones": ["Z1", 5, "Z2"], "sent": "2025-03-02T00:00:00Z", "headline": "%s"}}'
     bodies = ['{"features": [%s]}' % alert % text for text in ("first", "second", "first", "third")]
     folder = _snapshots(spark, tmp_path, bodies)
+    spark.createDataFrame([], STORED_OBJECTS).write.parquet(f"{folder}/stored_objects.parquet")
     changed, zones = reports.changed_alert_versions(spark, folder), reports.zone_daily_alerts(spark, folder)
+    keys = bronze.first_new_keys(spark, folder)
     # what they return is told from stored rows, never from the feed again
-    assert not [f for df in (changed, zones) for f in df.inputFiles() if "feed_snapshots" in f]
+    assert not [f for df in (changed, zones, keys) for f in df.inputFiles() if "feed_snapshots" in f]
     assert [(r.alert_id, r.n_versions) for r in changed.collect()] == [("a", 3)]
     assert sorted((r.zone, r.n_alerts) for r in zones.collect()) == [("Z1", 1), ("Z2", 1)]
+    assert keys.count() == 1
