@@ -100,9 +100,9 @@ def test_reports_parse_each_snapshot_once(spark, tmp_path):
     spark.createDataFrame([], STORED_OBJECTS).write.parquet(f"{folder}/stored_objects.parquet")
     changed, zones = reports.changed_alert_versions(spark, folder), reports.zone_daily_alerts(spark, folder)
     keys = bronze.first_new_keys(spark, folder)
-    exposed = silver.alert_exposure(spark, folder)
+    exposed, threads = silver.alert_exposure(spark, folder), reports.alert_reference_threads(spark, folder)
     # what they return is told from stored rows, never from the feed again
-    assert not [f for df in (changed, zones, keys, exposed) for f in df.inputFiles() if "feed_snapshots" in f]
+    assert not [f for df in (changed, zones, keys, exposed, threads) for f in df.inputFiles() if "feed_snapshots" in f]
     assert [(r.alert_id, r.n_versions) for r in changed.collect()] == [("a", 3)]
     assert sorted((r.zone, r.n_alerts) for r in zones.collect()) == [("Z1", 1), ("Z2", 1)]
     assert keys.count() == 1
